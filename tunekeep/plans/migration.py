@@ -274,16 +274,20 @@ class MigrationPlan:
 
     def __init__(self, cat: Catalog, params: MigrationParams | None = None,
                  datasources: DataFrame | None = None,
-                 collection_datasource: DataFrame | None = None):
+                 collection_datasource: DataFrame | None = None,
+                 materialize=None):
+        """``materialize`` (e.g. ``DataFrame.checkpoint``) is applied to the
+        pending items and best sources, which every later step reads."""
+        keep = materialize or (lambda df: df)
         self.p = _params(params)
         self.cat = cat
         self.datasources = datasources if datasources is not None else cat.datasources
         self.collection_datasource = (collection_datasource if collection_datasource is not None
                                       else cat.collection_datasource)
-        self.pending = pending_items(cat.collections, cat.collection_video, cat.videos,
-                                     self.collection_datasource, self.p)
-        self.best = best_sources(self.pending, self.datasources, cat.tracks, cat.releases,
-                                 cat.trackcountlog, self.p)
+        self.pending = keep(pending_items(cat.collections, cat.collection_video, cat.videos,
+                                          self.collection_datasource, self.p))
+        self.best = keep(best_sources(self.pending, self.datasources, cat.tracks, cat.releases,
+                                      cat.trackcountlog, self.p))
         self.unmatched = unmatched(self.pending, self.best)
 
     def ranked(self) -> DataFrame:
