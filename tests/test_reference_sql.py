@@ -1,0 +1,37 @@
+"""Each job with a SQL statement of its result is compared with DuckDB at sf0.01."""
+
+import pytest
+
+from tests.conftest import duck_rows, spark_rows
+from tunekeep.plans import audits, migration
+from tunekeep.plans.migration_sql import ORACLE_SQL
+
+JOBS = {
+    "pending_playlist_items": migration.pending_playlist_items,
+    "best_source_per_url": migration.best_source_per_url,
+    "unmatched_urls": migration.unmatched_urls,
+    "ranked_source_candidates": migration.ranked_source_candidates,
+    "links_from_migrated": migration.links_from_migrated,
+    "links_from_best": migration.links_from_best,
+    "playlist_links": migration.playlist_links,
+    "unresolved_links": migration.unresolved_links,
+    "video_watch_urls": audits.video_watch_urls,
+    "migration_summary_by_collection": audits.migration_summary_by_collection,
+    "track_source_counts": audits.track_source_counts,
+    "repeated_playlist_items": audits.repeated_playlist_items,
+    "orphan_playlist_items": audits.orphan_playlist_items,
+    "top_videos_by_playlists": audits.top_videos_by_playlists,
+    "image_task_daily_status": audits.image_task_daily_status,
+    "track_release_match": audits.track_release_match,
+    "existing_link_audit": audits.existing_link_audit,
+    "datasource_uri_check": audits.datasource_uri_check,
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_sql(spark, sf_dir, duck, name):
+    df = JOBS[name](spark, sf_dir)
+    got = spark_rows(df)
+    want = duck_rows(duck, ORACLE_SQL[name], df.columns)
+    assert len(got) == len(want)
+    assert got == want
