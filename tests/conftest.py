@@ -80,3 +80,18 @@ def duck_rows(con, sql, columns, json_columns=()):
     frame = con.execute(sql).fetchdf()
     recs = frame.astype(object).where(frame.notna(), None).to_dict("records")
     return rows_of(recs, columns, json_columns)
+
+
+@pytest.fixture
+def make_catalog(spark, tmp_path):
+    """Write a small catalog folder: given tables as row lists, the rest empty."""
+    from tunekeep.sources.schemas import TABLES
+
+    def build(**tables):
+        base = str(tmp_path / "catalog")
+        for name, schema in TABLES.items():
+            rows = tables.get(name, [])
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(
+                f"{base}/{name}.parquet")
+        return base
+    return build
