@@ -302,21 +302,33 @@ def image_task_daily_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- estimates
 
+# log2 of the HLL sketch size: relative standard error about 0.6% once a group
+# leaves the sketch's exact small-set mode.
+SKETCH_LG_K = 14
+
+
+def distinct_estimate(column: str) -> F.Column:
+    """Distinct count estimated with a DataSketches HLL sketch.
+
+    Small groups are counted from exact hash coupons (no register collisions),
+    large ones with the HLL estimator; partial sketches merge map-side.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LG_K)).cast("double")
+
+
 def approx_pending_urls_per_owner(spark: SparkSession, base_dir: str,
                                   params: MigrationParams | None = None) -> DataFrame:
-    """Estimated distinct pending watch URLs per playlist owner (HyperLogLog++)."""
+    """Estimated distinct pending watch URLs per playlist owner."""
     pending = mig.MigrationPlan(Catalog(spark, base_dir), params).pending
-    return pending.groupBy("user_id").agg(
-        F.approx_count_distinct("youtube_url", 0.01).cast("double").alias("est_urls"),
-        F.count(F.lit(1)).alias("n_items"))
+    return pending.groupBy("user_id").agg(distinct_estimate("youtube_url").alias("est_urls"),
+                                          F.count(F.lit(1)).alias("n_items"))
 
 
 def approx_playlist_reach_per_video(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct playlists per legacy video (HyperLogLog++)."""
+    """Estimated distinct playlists per legacy video."""
     cv = Catalog(spark, base_dir).collection_video
-    return cv.groupBy("video_id").agg(
-        F.approx_count_distinct("collection_id", 0.01).cast("double").alias("est_playlists"),
-        F.count(F.lit(1)).alias("n_rows"))
+    return cv.groupBy("video_id").agg(distinct_estimate("collection_id").alias("est_playlists"),
+                                      F.count(F.lit(1)).alias("n_rows"))
 
 
 def approx_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
