@@ -27,14 +27,19 @@ def desc_nulls_last(name: str) -> list[Column]:
     return [F.col(name).isNull(), -F.col(name)]
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+               extra: dict[str, Column] | None = None) -> DataFrame:
     """The first row of each key group under ``order`` (a list of sort fields).
 
     ``order`` must make the choice total; ties are broken by the remaining
-    columns, so the result is deterministic either way.
+    columns, so the result is deterministic either way.  ``extra`` adds
+    aggregates over the whole group (e.g. its row count) in the same pass.
     """
     payload = [c for c in df.columns if c not in keys]
     fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
     fields += [F.col(c).alias(f"_p_{c}") for c in payload]
-    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best._p_{c}").alias(c) for c in payload])
+    aggs = [F.min(F.struct(*fields)).alias("_best")]
+    aggs += [agg.alias(name) for name, agg in (extra or {}).items()]
+    best = df.groupBy(*keys).agg(*aggs)
+    return best.select(*keys, *[F.col(f"_best._p_{c}").alias(c) for c in payload],
+                       *(extra or {}).keys())

@@ -168,18 +168,19 @@ def best_source_ties(spark: SparkSession, base_dir: str,
     """Pending URLs whose best source wins only on the id tie-break."""
     plan = mig.MigrationPlan(Catalog(spark, base_dir), params)
     cat = plan.cat
-    cands = mig.source_candidates(mig.pending_urls(plan.pending), plan.datasources, cat.tracks,
-                                  cat.releases, cat.trackcountlog, plan.p)
+    cands = mig.source_candidates(None, plan.datasources, cat.tracks, cat.releases,
+                                  cat.trackcountlog, plan.p)
     top = keep_first(cands.select("youtube_url", "source_count", "format_priority",
                                   "datasource_id"), ["youtube_url"], mig.candidate_order())
     top = top.select("youtube_url", F.col("source_count").alias("_c"),
                      F.col("format_priority").alias("_p"))
     tied = cands.join(top, "youtube_url").filter(
         F.col("source_count").eqNullSafe(F.col("_c")) & (F.col("format_priority") == F.col("_p")))
-    return (tied.groupBy("youtube_url")
+    ties = (tied.groupBy("youtube_url")
             .agg(F.count(F.lit(1)).alias("n_tied"), F.min("datasource_id").alias("chosen_id"),
                  F.sort_array(F.collect_list("datasource_id")).alias("tied_ids"))
             .filter(F.col("n_tied") >= 2))
+    return ties.join(mig.pending_urls(plan.pending), "youtube_url", "left_semi")
 
 
 def unmatched_url_reasons(spark: SparkSession, base_dir: str,
@@ -190,8 +191,10 @@ def unmatched_url_reasons(spark: SparkSession, base_dir: str,
     tracks = (release_matches(cat.tracks.select("id", "title", "artist", "valid"),
                               cat.releases.filter(F.col("valid") == 1))
               .select("track_id", F.col("valid").alias("_tv"), "has_valid_release"))
-    ds = (plan.datasources.select(F.col("source_uri").alias("youtube_url"), "valid", "track_id")
-          .join(plan.unmatched, "youtube_url", "left_semi")
+    # Per-URL facts come from the datasources side alone; the unmatched URLs
+    # (one pass over the pending items) meet them in a single join.
+    ds = (plan.datasources.filter(F.col("source_uri").isNotNull())
+          .select(F.col("source_uri").alias("youtube_url"), "valid", "track_id")
           .join(tracks, "track_id", "left"))
     valid = F.col("valid") == 1
     with_track = valid & F.col("track_id").isNotNull() & (F.col("track_id") != "")
@@ -232,20 +235,20 @@ def link_key_conflicts(spark: SparkSession, base_dir: str,
 
 
 def _link_status(plan: mig.MigrationPlan) -> DataFrame:
-    """One row per pending (playlist, URL) pair with how it resolves."""
-    best = plan.links_best().select("collection_uuid", "youtube_url", "user_id",
-                                    F.lit("best").alias("how"))
-    migrated = plan.links_migrated().select(
-        "collection_uuid", "youtube_url", "user_id",
-        F.when(F.col("datasource_id").isNull(), F.lit("unresolved"))
-        .otherwise(F.lit("migrated")).alias("how"))
-    return best.unionByName(migrated)
+    """One row per pending (playlist, URL) pair: how it resolves and its item count."""
+    r = plan.resolved(count_items=True)
+    how = (F.when(F.col("via_best"), F.lit("best"))
+           .when(F.col("datasource_id").isNull(), F.lit("unresolved"))
+           .otherwise(F.lit("migrated")))
+    return r.select("collection_uuid", "youtube_url", "user_id", "n_items", how.alias("how"))
 
 
 def _counts(df: DataFrame, key: str) -> DataFrame:
     how = F.col("how")
     return df.groupBy(key).agg(
         F.count(F.lit(1)).alias("_pairs"),
+        F.sum("n_items").alias("n_items"),
+        F.count_distinct("collection_uuid").alias("n_playlists"),
         F.count(F.when(how == "best", True)).alias("n_best"),
         F.count(F.when(how == "migrated", True)).alias("n_migrated"),
         F.count(F.when(how == "unresolved", True)).alias("n_unresolved"))
@@ -255,23 +258,18 @@ def migration_summary_by_collection(spark: SparkSession, base_dir: str,
                                     params: MigrationParams | None = None) -> DataFrame:
     """Per playlist: pending items and how their URLs resolve."""
     plan = mig.MigrationPlan(Catalog(spark, base_dir), params)
-    items = plan.pending.groupBy("collection_uuid").agg(F.count(F.lit(1)).alias("n_items"))
     pairs = _counts(_link_status(plan), "collection_uuid")
-    return items.join(pairs, "collection_uuid").select(
-        "collection_uuid", "n_items", F.col("_pairs").alias("n_urls"), "n_best", "n_migrated",
-        "n_unresolved")
+    return pairs.select("collection_uuid", "n_items", F.col("_pairs").alias("n_urls"), "n_best",
+                        "n_migrated", "n_unresolved")
 
 
 def migration_summary_by_owner(spark: SparkSession, base_dir: str,
                                params: MigrationParams | None = None) -> DataFrame:
     """Per playlist owner: pending playlists and links and how they resolve."""
     plan = mig.MigrationPlan(Catalog(spark, base_dir), params)
-    owners = plan.pending.groupBy("user_id").agg(
-        F.count_distinct("collection_uuid").alias("n_playlists"))
     pairs = _counts(_link_status(plan), "user_id")
-    return owners.join(pairs, owners.user_id.eqNullSafe(pairs.user_id)).select(
-        owners.user_id, "n_playlists", F.col("_pairs").alias("n_links"), "n_best", "n_migrated",
-        "n_unresolved")
+    return pairs.select("user_id", "n_playlists", F.col("_pairs").alias("n_links"), "n_best",
+                        "n_migrated", "n_unresolved")
 
 
 # ---------------------------------------------------------------- crawl tasks

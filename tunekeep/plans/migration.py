@@ -26,7 +26,6 @@ from tunekeep.config import MigrationParams
 from tunekeep.functions import ids, jsondoc, scoring, urls
 from tunekeep.operators.dedupe import asc_nulls_first, desc_nulls_last, keep_first
 from tunekeep.operators.ranking import positions
-from tunekeep.operators.setops import union_with_precedence
 from tunekeep.sources.catalog import Catalog
 
 PENDING_COLUMNS = ["collection_uuid", "youtube_url", "video_id", "rank", "ext"]
@@ -100,17 +99,18 @@ def track_counts(trackcountlog: DataFrame) -> DataFrame:
             .groupBy("track_id").agg(F.max("c").alias("source_count")))
 
 
-def source_candidates(urls_df: DataFrame, datasources: DataFrame, tracks: DataFrame,
+def source_candidates(urls_df: DataFrame | None, datasources: DataFrame, tracks: DataFrame,
                       releases: DataFrame, trackcountlog: DataFrame,
                       params: MigrationParams | None = None) -> DataFrame:
-    """Every qualifying source of the given URLs with its count and format priority."""
+    """Qualifying sources of the given URLs (all URLs for None), with count and priority."""
     p = _params(params)
     sources = (datasources
                .filter((F.col("valid") == 1) & F.col("track_id").isNotNull()
                        & (F.col("track_id") != ""))
                .select(F.col("source_uri").alias("youtube_url"),
                        F.col("id").alias("datasource_id"), "track_id", "format_id"))
-    sources = sources.join(urls_df.select("youtube_url"), "youtube_url", "left_semi")
+    if urls_df is not None:
+        sources = sources.join(urls_df.select("youtube_url"), "youtube_url", "left_semi")
     sources = sources.join(released_tracks(tracks, releases, p.release_match), "track_id",
                            "left_semi")
     return (sources.join(track_counts(trackcountlog), "track_id", "left")
@@ -128,15 +128,31 @@ def pending_urls(pending: DataFrame) -> DataFrame:
     return pending.select("youtube_url").distinct()
 
 
+def best_per_url(candidates: DataFrame) -> DataFrame:
+    """The first candidate of each URL: a min-struct aggregate, combined map-side."""
+    best = keep_first(candidates.select("youtube_url", "source_count", "format_priority",
+                                        "datasource_id"),
+                      ["youtube_url"], candidate_order())
+    return best.select("youtube_url", "datasource_id")
+
+
+def best_sources_all(datasources: DataFrame, tracks: DataFrame, releases: DataFrame,
+                     trackcountlog: DataFrame, params: MigrationParams | None = None) -> DataFrame:
+    """The best source of every URL any qualifying datasource carries.
+
+    A URL's best source depends on the catalog alone, so it is computed from
+    the datasources side once; pending items then meet it in a single join
+    instead of feeding a second pass over the largest table.
+    """
+    return best_per_url(source_candidates(None, datasources, tracks, releases, trackcountlog,
+                                          params))
+
+
 def best_sources(pending: DataFrame, datasources: DataFrame, tracks: DataFrame,
                  releases: DataFrame, trackcountlog: DataFrame,
                  params: MigrationParams | None = None) -> DataFrame:
-    cands = source_candidates(pending_urls(pending), datasources, tracks, releases,
-                              trackcountlog, params)
-    best = keep_first(cands.select("youtube_url", "source_count", "format_priority",
-                                   "datasource_id"),
-                      ["youtube_url"], candidate_order())
-    return best.select("youtube_url", "datasource_id")
+    best = best_sources_all(datasources, tracks, releases, trackcountlog, params)
+    return best.join(pending_urls(pending), "youtube_url", "left_semi")
 
 
 def ranked_candidates(pending: DataFrame, datasources: DataFrame, tracks: DataFrame,
@@ -154,7 +170,7 @@ def ranked_candidates(pending: DataFrame, datasources: DataFrame, tracks: DataFr
 # ---------------------------------------------------------------- step 3
 
 def unmatched(pending: DataFrame, best: DataFrame) -> DataFrame:
-    return pending_urls(pending).join(best, "youtube_url", "left_anti")
+    return pending_urls(pending).join(best.select("youtube_url"), "youtube_url", "left_anti")
 
 
 # ---------------------------------------------------------------- step 4
@@ -172,31 +188,48 @@ def migrated_sources(datasources: DataFrame) -> DataFrame:
             .select(F.col("old_video_id").alias("video_id"), F.col("id").alias("datasource_id")))
 
 
-def links_migrated(pending: DataFrame, unmatched_urls: DataFrame,
-                   datasources: DataFrame) -> DataFrame:
-    items = pending.join(unmatched_urls, "youtube_url", "left_semi")
-    joined = items.join(migrated_sources(datasources), "video_id", "left")
-    return keep_first(joined, ["collection_uuid", "youtube_url"], _item_order(True))
+def resolved_links(pending: DataFrame, best_all: DataFrame, datasources: DataFrame,
+                   count_items: bool = False) -> DataFrame:
+    """One link per pending (playlist, URL) in a single pass over the items.
+
+    Items whose URL has a best source take it; the others take each source
+    migrated from their video (NULL when none).  The first item per pair under
+    (rank, video_id, ext, datasource_id) wins; ``via_best`` tells the branch,
+    which is the same for every item of a pair.  Of several sources migrated
+    from one video the smallest id is the one the order picks, so sources are
+    reduced to one per video first and the join cannot fan out.
+    ``count_items`` adds ``n_items``, the pair's pending rows.
+    """
+    best = best_all.select("youtube_url", F.col("datasource_id").alias("_best"))
+    items = pending.join(best, "youtube_url", "left")
+    mig = (migrated_sources(datasources).groupBy(F.col("video_id").alias("_vid"))
+           .agg(F.min("datasource_id").alias("datasource_id")))
+    joined = items.join(mig, (items.video_id == mig._vid) & items._best.isNull(), "left")
+    rows = joined.select(*[c for c in pending.columns],
+                         F.coalesce(F.col("_best"), F.col("datasource_id")).alias("datasource_id"),
+                         F.col("_best").isNotNull().alias("via_best"))
+    extra = {"n_items": F.count(F.lit(1))} if count_items else None
+    return keep_first(rows, ["collection_uuid", "youtube_url"], _item_order(True), extra)
+
 
+def links_migrated(pending: DataFrame, best_all: DataFrame, datasources: DataFrame) -> DataFrame:
+    return resolved_links(pending, best_all, datasources).filter(~F.col("via_best"))
 
-def links_best(pending: DataFrame, best: DataFrame) -> DataFrame:
-    items = pending.join(best, "youtube_url")
-    return keep_first(items, ["collection_uuid", "youtube_url"], _item_order(False))
 
+def links_best(pending: DataFrame, best_all: DataFrame, datasources: DataFrame) -> DataFrame:
+    return resolved_links(pending, best_all, datasources).filter(F.col("via_best"))
 
-def final_links(migrated: DataFrame, best_links: DataFrame) -> DataFrame:
-    """Migrated-source links, then best-source links, as link-table rows.
 
-    The two inputs never share a (playlist, URL) pair: one side holds the
-    unmatched URLs, the other the matched ones.  The union therefore needs no
-    deduplicating shuffle.
+def final_links(resolved: DataFrame) -> DataFrame:
+    """Resolved links as link-table rows.
+
+    Migrated-source and best-source links never share a (playlist, URL) pair
+    (one side holds the unmatched URLs, the other the matched ones), so the
+    precedence union of the two is the single resolved set.
     """
-    both = union_with_precedence([migrated.select(*LINK_COLUMNS),
-                                  best_links.select(*LINK_COLUMNS)],
-                                 ["collection_uuid", "youtube_url"], disjoint=True)
-    return both.select(F.col("collection_uuid").alias("collection_id"), "datasource_id",
-                       F.col("rank").alias("priority"), "ext",
-                       F.col("youtube_url").alias("source_uri"))
+    return resolved.select(F.col("collection_uuid").alias("collection_id"), "datasource_id",
+                           F.col("rank").alias("priority"), "ext",
+                           F.col("youtube_url").alias("source_uri"))
 
 
 # ---------------------------------------------------------------- step 5
@@ -208,11 +241,11 @@ BACKFILL_COLUMNS = ["id", "track_id", "valid", "updated_at", "created_at", "form
                     "ext", "old_video_id", "youtube_id", "is_migrate"]
 
 
-def backfill(pending: DataFrame, unmatched_urls: DataFrame, datasources: DataFrame,
+def backfill(pending: DataFrame, best_all: DataFrame, datasources: DataFrame,
              videos: DataFrame, params: MigrationParams | None = None) -> DataFrame:
     """One row per pending video with an unmatched URL: a new source or a flag."""
     p = _params(params)
-    vids = (pending.join(unmatched_urls, "youtube_url", "left_semi")
+    vids = (pending.join(best_all.select("youtube_url"), "youtube_url", "left_anti")
             .select("video_id", "youtube_url").distinct())
     migrated = (datasources.filter(F.col("old_video_id").isNotNull())
                 .select(F.col("old_video_id").alias("video_id")).distinct()
@@ -286,26 +319,32 @@ class MigrationPlan:
                                       else cat.collection_datasource)
         self.pending = keep(pending_items(cat.collections, cat.collection_video, cat.videos,
                                           self.collection_datasource, self.p))
-        self.best = keep(best_sources(self.pending, self.datasources, cat.tracks, cat.releases,
-                                      cat.trackcountlog, self.p))
-        self.unmatched = unmatched(self.pending, self.best)
+        self.best_all = keep(best_sources_all(self.datasources, cat.tracks, cat.releases,
+                                              cat.trackcountlog, self.p))
+        self.best = self.best_all.join(pending_urls(self.pending), "youtube_url", "left_semi")
+        self.unmatched = unmatched(self.pending, self.best_all)
 
     def ranked(self) -> DataFrame:
         return ranked_candidates(self.pending, self.datasources, self.cat.tracks,
                                  self.cat.releases, self.cat.trackcountlog, self.p)
 
+    def resolved(self, datasources: DataFrame | None = None,
+                 count_items: bool = False) -> DataFrame:
+        return resolved_links(self.pending, self.best_all,
+                              datasources if datasources is not None else self.datasources,
+                              count_items)
+
     def links_migrated(self, datasources: DataFrame | None = None) -> DataFrame:
-        return links_migrated(self.pending, self.unmatched,
-                              datasources if datasources is not None else self.datasources)
+        return self.resolved(datasources).filter(~F.col("via_best"))
 
     def links_best(self) -> DataFrame:
-        return links_best(self.pending, self.best)
+        return self.resolved().filter(F.col("via_best"))
 
     def backfill(self) -> DataFrame:
-        return backfill(self.pending, self.unmatched, self.datasources, self.cat.videos, self.p)
+        return backfill(self.pending, self.best_all, self.datasources, self.cat.videos, self.p)
 
     def links(self, datasources: DataFrame | None = None) -> DataFrame:
-        return final_links(self.links_migrated(datasources), self.links_best())
+        return final_links(self.resolved(datasources))
 
 
 # ---------------------------------------------------------------- queries

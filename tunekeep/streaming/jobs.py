@@ -61,14 +61,10 @@ def link_candidates(spark: SparkSession, base_dir: str, pending: DataFrame,
     the decision is made per URL before the stream's aggregate.
     """
     cat = Catalog(spark, base_dir)
-    all_urls = cat.datasources.select(F.col("source_uri").alias("youtube_url")).distinct()
-    cands = mig.source_candidates(all_urls, cat.datasources, cat.tracks, cat.releases,
-                                  cat.trackcountlog, params)
-    best = mig.keep_first(cands.select("youtube_url", "source_count", "format_priority",
-                                       "datasource_id"),
-                          ["youtube_url"], mig.candidate_order()).select(
-        "youtube_url", F.col("datasource_id").alias("_best"))
-    migrated = mig.migrated_sources(cat.datasources).withColumnRenamed("datasource_id", "_mig")
+    best = mig.best_sources_all(cat.datasources, cat.tracks, cat.releases, cat.trackcountlog,
+                                params).withColumnRenamed("datasource_id", "_best")
+    migrated = (mig.migrated_sources(cat.datasources).groupBy("video_id")
+                .agg(F.min("datasource_id").alias("_mig")))
     rows = pending.join(best, "youtube_url", "left").join(migrated, "video_id", "left")
     # A URL with a best source links through it; otherwise through migrated sources.
     ds = F.when(F.col("_best").isNotNull(), F.col("_best")).otherwise(F.col("_mig"))
