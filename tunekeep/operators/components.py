@@ -44,8 +44,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
                .distinct().checkpoint())
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = (nxt.exceptAll(current).limit(1).count() > 0
-                   or current.exceptAll(nxt).limit(1).count() > 0)
+        # Both edge sets are distinct, so they are equal iff a full outer join
+        # on the whole edge has no one-sided row.
+        diff = (nxt.withColumn("_n", F.lit(True))
+                .join(current.withColumn("_c", F.lit(True)), ["a", "b"], "full_outer")
+                .filter(F.col("_n").isNull() | F.col("_c").isNull()))
+        changed = diff.limit(1).count() > 0
         current = nxt
         if not changed:
             break
