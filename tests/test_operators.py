@@ -87,3 +87,20 @@ def test_media_identity_groups_brute_force(spark, sf_dir):
     got = {r.node_key: (r.group_key, r.group_size)
            for r in media_identity_groups(spark, sf_dir).collect()}
     assert got == {n: (g, sizes[g]) for n, g in want.items()}
+
+
+def test_positions_split_a_hot_group(spark):
+    from tunekeep.operators.ranking import positions
+    # One group holds most rows, so it spans several range partitions.
+    rows = [("hot", i % 37, f"id{i:05d}") for i in range(3000)]
+    rows += [("cold", 1, "a"), ("cold", 1, "b"), ("cold", None, "c")]
+    df = spark.createDataFrame(rows, "g string, c int, i string")
+    order = [F.col("c").desc_nulls_last(), F.col("i").asc()]
+    got = {(r.g, r.i): r.position for r in positions(df, ["g"], order, parts=8).collect()}
+    want = {}
+    for g in ("hot", "cold"):
+        members = sorted((r for r in rows if r[0] == g),
+                         key=lambda r: (r[1] is None, -(r[1] or 0), r[2]))
+        for k, r in enumerate(members, start=1):
+            want[(g, r[2])] = k
+    assert got == want

@@ -9,11 +9,29 @@ from pyspark.sql import functions as F
 
 
 def positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-              name: str = "position") -> DataFrame:
+              name: str = "position", parts: int | None = None) -> DataFrame:
     """Number the rows of each group 1, 2, ... under a total order.
 
-    A group is sorted within one task; the sort spills to disk, so a large
-    group is slow but never held in memory.
+    A plain window would sort a whole group in one task.  Instead the rows are
+    range-partitioned on (key, order), so a huge group spans many partitions;
+    each partition numbers its rows locally, and the counts of the earlier
+    partitions of the same group (at most one row per partition) give the
+    offset.  The range-partitioned rows are checkpointed so that a recomputed
+    task sees exactly the same partition boundaries.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
+    spark = df.sparkSession
+    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not spark.sparkContext.getCheckpointDir():
+        from tunekeep.session import ensure_checkpoint_dir
+        ensure_checkpoint_dir(spark)
+    ranged = (df.repartitionByRange(n, *[F.col(k).asc() for k in keys], *order)
+              .withColumn("_pid", F.spark_partition_id())).checkpoint()
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order)))
+    counts = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", *keys,
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (local.join(offsets, ["_pid", *keys])
+            .withColumn(name, (F.col("_off") + F.col("_local")).cast("int"))
+            .drop("_pid", "_local", "_off"))
