@@ -3,8 +3,10 @@
 import pytest
 
 from tests.conftest import duck_rows, spark_rows
-from tunekeep.plans import audits, migration
-from tunekeep.plans.migration_sql import ORACLE_SQL
+from tunekeep.plans import audits, curation, migration
+from tunekeep.plans import curation_sql, migration_sql
+
+ORACLE_SQL = {**migration_sql.ORACLE_SQL, **curation_sql.ORACLE_SQL}
 
 JOBS = {
     "pending_playlist_items": migration.pending_playlist_items,
@@ -25,6 +27,24 @@ JOBS = {
     "track_release_match": audits.track_release_match,
     "existing_link_audit": audits.existing_link_audit,
     "datasource_uri_check": audits.datasource_uri_check,
+    "singlepage_sheet_rows": curation.singlepage_sheet_rows,
+    "albumpage_sheet_rows": curation.albumpage_sheet_rows,
+    "sheet_row_rejects": curation.sheet_row_rejects,
+    "track_wiki_report": curation.track_wiki_report,
+    "album_wiki_report": curation.album_wiki_report,
+    "track_lyrics_report": curation.track_lyrics_report,
+    "sheet_unknown_keys": curation.sheet_unknown_keys,
+    "track_wiki_review_labels": curation.track_wiki_review_labels,
+    "album_wiki_review_labels": curation.album_wiki_review_labels,
+    "wiki_edit_net_effect": curation.wiki_edit_net_effect,
+    "track_wiki_change_set": curation.track_wiki_change_set,
+    "album_wiki_change_set": curation.album_wiki_change_set,
+    "wiki_status_tracks": curation.wiki_status_tracks,
+    "wiki_status_albums": curation.wiki_status_albums,
+    "task_detail_fields": audits.task_detail_fields,
+    "image_requests_unknown_artists": curation.image_requests_unknown_artists,
+    "failed_image_report_singlepage": curation.failed_image_report_singlepage,
+    "failed_image_report_albumpage": curation.failed_image_report_albumpage,
 }
 
 

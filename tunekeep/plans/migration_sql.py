@@ -36,8 +36,8 @@ pending AS (
                       AND cd.datasource_id IS NOT NULL)
 )"""
 
-_COUNT_TEXT = ("CASE WHEN json_valid({d}) AND json_type({d}) = 'OBJECT' "
-               "THEN json_extract_string({d}, '$.all') END")
+_COUNT_TEXT = ("json_extract_string(CASE WHEN json_type(CASE WHEN json_valid({d}) THEN {d} END)"
+               " = 'OBJECT' THEN {d} END, '$.all')")
 
 _CANDIDATES = _PENDING + f""",
 counts AS (
