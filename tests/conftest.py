@@ -66,7 +66,10 @@ def rows_of(records, columns, json_columns=()):
         for c in columns:
             v = r[c]
             if c in json_columns and v is not None:
-                v = json.dumps(json.loads(v), sort_keys=True)
+                try:
+                    v = json.dumps(json.loads(v), sort_keys=True)
+                except ValueError:
+                    pass
             row.append(_norm(v))
         out.append(tuple(row))
     return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))

@@ -1,9 +1,13 @@
 """Each job with a SQL statement of its result is compared with DuckDB at sf0.01."""
 
+import tempfile
+
 import pytest
 
 from tests.conftest import duck_rows, spark_rows
-from tunekeep.plans import audits, curation, migration
+from tunekeep.plans import audits, curation, merges, migration
+from tunekeep.plans.run import migrate
+from tunekeep.streaming import jobs as streams
 from tunekeep.plans import curation_sql, migration_sql
 
 ORACLE_SQL = {**migration_sql.ORACLE_SQL, **curation_sql.ORACLE_SQL}
@@ -45,13 +49,36 @@ JOBS = {
     "image_requests_unknown_artists": curation.image_requests_unknown_artists,
     "failed_image_report_singlepage": curation.failed_image_report_singlepage,
     "failed_image_report_albumpage": curation.failed_image_report_albumpage,
+    "duplicate_video_urls": audits.duplicate_video_urls,
+    "video_migration_status": audits.video_migration_status,
+    "backfill_datasources": migration.backfill_datasources,
+    "datasources_merge": merges.datasources_merge,
+    "collection_datasource_merge": merges.collection_datasource_merge,
+    "playlist_migration_run": lambda spark, base: migrate(
+        spark, base, tempfile.mkdtemp(prefix="migration-sql-"), "migration"),
+    "link_key_conflicts": audits.link_key_conflicts,
+    "best_source_ties": audits.best_source_ties,
+    "unmatched_url_reasons": audits.unmatched_url_reasons,
+    "migration_summary_by_owner": audits.migration_summary_by_owner,
+    "image_crawl_tasks_singlepage": curation.image_crawl_tasks_singlepage,
+    "image_crawl_tasks_albumpage": curation.image_crawl_tasks_albumpage,
+    "crawlingtasks_merge": merges.crawlingtasks_merge,
+    "pending_items_stream": streams.pending_items_stream,
+    "playlist_links_stream": streams.playlist_links_stream,
+    "image_task_status_stream": streams.image_task_status_stream,
 }
 
+JSON_COLUMNS = {"backfill_datasources": ("info", "ext"), "datasources_merge": ("info", "ext"),
+                "image_crawl_tasks_singlepage": ("task_detail",),
+                "image_crawl_tasks_albumpage": ("task_detail",),
+                "crawlingtasks_merge": ("task_detail",)}
+
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, sf_dir, duck, name):
     df = JOBS[name](spark, sf_dir)
-    got = spark_rows(df)
-    want = duck_rows(duck, ORACLE_SQL[name], df.columns)
+    json_cols = JSON_COLUMNS.get(name, ())
+    got = spark_rows(df, json_cols)
+    want = duck_rows(duck, ORACLE_SQL[name], df.columns, json_cols)
     assert len(got) == len(want)
     assert got == want

@@ -196,3 +196,33 @@ ORACLE_SQL = {
     "failed_image_report_singlepage": FAILED_IMAGE_REPORT_SINGLEPAGE_SQL,
     "failed_image_report_albumpage": FAILED_IMAGE_REPORT_ALBUMPAGE_SQL,
 }
+
+
+def _tasks(sheet: str) -> str:
+    return f"""
+  SELECT row_pos,
+         upper(md5(concat_ws(chr(31), 'curation', 'image-task/{sheet}',
+                             CAST(row_pos AS VARCHAR)))) AS id,
+         '{_ACTION}' AS action_id, artist_uuid AS object_id, 99 AS priority,
+         json_object('url', image_url, 'object_type', 'artist', 'when_exists', 'replace',
+                     'PIC', 'catalog_team')::VARCHAR AS task_detail,
+         image_url AS url
+  FROM requests WHERE sheet = '{sheet}'"""
+
+
+IMAGE_CRAWL_TASKS_SINGLEPAGE_SQL = "WITH " + _SHEETS + _tasks("singlepage")
+IMAGE_CRAWL_TASKS_ALBUMPAGE_SQL = "WITH " + _SHEETS + _tasks("albumpage")
+
+CRAWLINGTASKS_MERGE_SQL = "WITH " + _SHEETS + f""",
+tasks AS ({_tasks("singlepage")} UNION ALL {_tasks("albumpage")})
+SELECT * FROM crawlingtasks
+UNION ALL
+SELECT id, action_id, object_id, task_detail, priority, NULL AS status,
+       CAST(NULL AS TIMESTAMP) AS created_at
+FROM tasks WHERE id NOT IN (SELECT id FROM crawlingtasks)"""
+
+ORACLE_SQL.update({
+    "image_crawl_tasks_singlepage": IMAGE_CRAWL_TASKS_SINGLEPAGE_SQL,
+    "image_crawl_tasks_albumpage": IMAGE_CRAWL_TASKS_ALBUMPAGE_SQL,
+    "crawlingtasks_merge": CRAWLINGTASKS_MERGE_SQL,
+})

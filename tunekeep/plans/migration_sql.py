@@ -198,3 +198,183 @@ ORACLE_SQL = {
     "existing_link_audit": EXISTING_LINK_AUDIT_SQL,
     "datasource_uri_check": DATASOURCE_URI_CHECK_SQL,
 }
+
+_RUN_ID = "migration"
+_SEP = "chr(31)"
+
+DUPLICATE_VIDEO_URLS_SQL = "WITH " + _VIDEO_URLS + """
+SELECT youtube_url, count(*) AS n_videos, count(*) FILTER (valid = 1) AS n_valid,
+       list_sort(list(video_id)) AS video_ids
+FROM video_urls WHERE youtube_url IS NOT NULL GROUP BY youtube_url HAVING count(*) > 1"""
+
+VIDEO_MIGRATION_STATUS_SQL = """
+SELECT v.id AS video_id, count(d.id) > 0 AS migrated, count(d.id) AS n_sources,
+       coalesce(list_sort(list(d.id) FILTER (d.id IS NOT NULL)), []) AS source_ids
+FROM videos v LEFT JOIN datasources d ON d.old_video_id = v.id
+GROUP BY v.id"""
+
+_BACKFILL = _CANDIDATES + f""",
+backfill_videos AS (
+  SELECT DISTINCT video_id, youtube_url FROM pending
+  WHERE youtube_url IN (SELECT youtube_url FROM unmatched)
+),
+backfill AS (
+  SELECT b.video_id, m.video_id IS NOT NULL AS already_migrated, b.youtube_url,
+         v.filename, v.title, v.artist, v.duration, v.integrated_loudness, v.width, v.height,
+         v.ext, v.created_at,
+         CASE WHEN json_type(CASE WHEN json_valid(v.ext) THEN v.ext END) = 'OBJECT'
+              THEN v.ext END AS ext_obj
+  FROM backfill_videos b
+  LEFT JOIN (SELECT DISTINCT old_video_id AS video_id FROM datasources
+             WHERE old_video_id IS NOT NULL) m ON m.video_id = b.video_id
+  LEFT JOIN videos v ON v.id = b.video_id
+),
+new_sources AS (
+  SELECT video_id,
+         upper(md5(concat_ws({_SEP}, '{_RUN_ID}', 'datasource', CAST(video_id AS VARCHAR))))
+           AS id,
+         '' AS track_id, 1 AS valid, CAST(NULL AS TIMESTAMP) AS updated_at, created_at,
+         '' AS format_id, 'youtube' AS source_name, youtube_url AS source_uri,
+         0 AS data_verified, CAST(NULL AS TIMESTAMP) AS data_verified_at, 1 AS is_video,
+         artist AS artist_name, 'cdn.media.example' AS cdn, filename || '.mp4' AS file_name,
+         CAST(round(duration * 1000) AS BIGINT) AS duration_ms, integrated_loudness, width,
+         height, json_object('legacy_title', title, 'legacy_artist', artist) AS info,
+         0 AS display_status,
+         CASE WHEN ext_obj IS NULL OR json_exists(ext_obj, '$.Title') THEN ext
+              WHEN json_keys(ext_obj) = [] THEN json_object('Title', title)::VARCHAR
+              ELSE regexp_replace(ext_obj, '\\}}\\s*$', ',"Title":'
+                                  || coalesce(to_json(title)::VARCHAR, 'null') || '}}')
+         END AS ext,
+         video_id AS old_video_id, right(youtube_url, 11) AS youtube_id, 210315 AS is_migrate
+  FROM backfill WHERE NOT already_migrated
+)"""
+
+BACKFILL_DATASOURCES_SQL = "WITH " + _BACKFILL + """
+SELECT b.video_id, b.already_migrated, n.* EXCLUDE (video_id)
+FROM backfill b LEFT JOIN new_sources n ON n.video_id = b.video_id"""
+
+DATASOURCES_MERGE_SQL = "WITH " + _BACKFILL + """
+SELECT * FROM datasources
+UNION ALL
+SELECT * EXCLUDE (video_id) FROM new_sources WHERE id NOT IN (SELECT id FROM datasources)"""
+
+_LINKS = """
+links AS (
+  SELECT collection_uuid AS collection_id, datasource_id, rank AS priority, ext,
+         youtube_url AS source_uri
+  FROM (SELECT * FROM migrated UNION ALL SELECT * FROM best_links)
+),
+new_links AS (
+  SELECT collection_id, datasource_id, priority, ext, source_uri FROM (
+    SELECT l.*, row_number() OVER (PARTITION BY l.collection_id, l.datasource_id
+                                   ORDER BY l.source_uri, l.priority, l.ext NULLS FIRST) AS rn
+    FROM links l
+    WHERE l.datasource_id IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM collection_datasource cd
+                      WHERE cd.collection_id = l.collection_id
+                        AND cd.datasource_id = l.datasource_id)) WHERE rn = 1
+)"""
+
+COLLECTION_DATASOURCE_MERGE_SQL = "WITH " + _CANDIDATES + "," + _LINKS + """
+SELECT * FROM collection_datasource UNION ALL SELECT * FROM new_links"""
+
+PLAYLIST_MIGRATION_RUN_SQL = "WITH " + _BACKFILL + """,
+all_sources AS (
+  SELECT id, old_video_id FROM datasources
+  UNION ALL
+  SELECT id, old_video_id FROM new_sources WHERE id NOT IN (SELECT id FROM datasources)
+),
+run_migrated AS (
+  SELECT collection_uuid, youtube_url, video_id, rank, ext, datasource_id FROM (
+    SELECT p.*, d.id AS datasource_id,
+           row_number() OVER (PARTITION BY p.collection_uuid, p.youtube_url
+                              ORDER BY p.rank, p.video_id, p.ext NULLS FIRST,
+                                       d.id NULLS FIRST) AS rn
+    FROM pending p LEFT JOIN all_sources d ON d.old_video_id = p.video_id
+    WHERE p.youtube_url IN (SELECT youtube_url FROM unmatched)) WHERE rn = 1
+),
+run_links AS (
+  SELECT collection_uuid AS collection_id, datasource_id, rank AS priority, ext,
+         youtube_url AS source_uri
+  FROM (SELECT * FROM run_migrated UNION ALL SELECT * FROM best_links)
+)
+SELECT collection_id, datasource_id, priority, ext, source_uri FROM (
+  SELECT l.*, row_number() OVER (PARTITION BY l.collection_id, l.datasource_id
+                                 ORDER BY l.source_uri, l.priority, l.ext NULLS FIRST) AS rn
+  FROM run_links l
+  WHERE l.datasource_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM collection_datasource cd
+                    WHERE cd.collection_id = l.collection_id
+                      AND cd.datasource_id = l.datasource_id)) WHERE rn = 1"""
+
+LINK_KEY_CONFLICTS_SQL = "WITH " + _CANDIDATES + "," + _LINKS + """
+SELECT l.collection_id, l.datasource_id, l.source_uri,
+       CASE WHEN e.collection_id IS NOT NULL THEN 'exists' ELSE 'repeated' END AS reason,
+       e.source_uri AS existing_source_uri
+FROM links l
+LEFT JOIN (SELECT collection_id, datasource_id, min(source_uri) AS source_uri
+           FROM collection_datasource GROUP BY 1, 2) e
+  ON e.collection_id = l.collection_id AND e.datasource_id = l.datasource_id
+WHERE l.datasource_id IS NOT NULL
+  AND (e.collection_id IS NOT NULL
+       OR (SELECT count(*) FROM links x WHERE x.collection_id = l.collection_id
+                                          AND x.datasource_id = l.datasource_id) > 1)"""
+
+BEST_SOURCE_TIES_SQL = "WITH " + _CANDIDATES + """,
+top AS (SELECT youtube_url, source_count, format_priority FROM ranked WHERE position = 1),
+tied AS (
+  SELECT r.youtube_url, r.datasource_id FROM ranked r JOIN top t
+    ON t.youtube_url = r.youtube_url AND r.source_count IS NOT DISTINCT FROM t.source_count
+   AND r.format_priority = t.format_priority
+)
+SELECT youtube_url, count(*) AS n_tied, min(datasource_id) AS chosen_id,
+       list_sort(list(datasource_id)) AS tied_ids
+FROM tied GROUP BY youtube_url HAVING count(*) >= 2"""
+
+UNMATCHED_URL_REASONS_SQL = "WITH " + _CANDIDATES + """,
+src AS (
+  SELECT d.source_uri AS youtube_url, d.valid, d.track_id, t.valid AS track_valid,
+         EXISTS (SELECT 1 FROM releases r WHERE r.valid = 1 AND r.track_name = t.title
+                                            AND r.track_artist = t.artist) AS released
+  FROM datasources d LEFT JOIN tracks t ON t.id = d.track_id
+)
+SELECT u.youtube_url,
+       CASE WHEN count(s.youtube_url) = 0 THEN 'no_source'
+            WHEN NOT coalesce(bool_or(s.valid = 1), false) THEN 'no_valid_source'
+            WHEN NOT coalesce(bool_or(s.valid = 1 AND s.track_id IS NOT NULL
+                                      AND s.track_id <> ''), false) THEN 'no_track_id'
+            WHEN NOT coalesce(bool_or(s.valid = 1 AND s.track_id IS NOT NULL AND s.track_id <> ''
+                                      AND s.track_valid = 1), false) THEN 'no_valid_track'
+            ELSE 'no_valid_release' END AS reason,
+       count(s.youtube_url) AS n_sources
+FROM unmatched u LEFT JOIN src s ON s.youtube_url = u.youtube_url
+GROUP BY u.youtube_url"""
+
+MIGRATION_SUMMARY_BY_OWNER_SQL = "WITH " + _CANDIDATES + """,
+owners AS (SELECT DISTINCT collection_uuid, user_id FROM pending),
+pairs AS (SELECT collection_uuid, 'best' AS how FROM best_links
+          UNION ALL
+          SELECT collection_uuid, CASE WHEN datasource_id IS NULL THEN 'unresolved'
+                                       ELSE 'migrated' END FROM migrated)
+SELECT o.user_id, count(DISTINCT p.collection_uuid) AS n_playlists, count(*) AS n_links,
+       count(*) FILTER (how = 'best') AS n_best, count(*) FILTER (how = 'migrated') AS n_migrated,
+       count(*) FILTER (how = 'unresolved') AS n_unresolved
+FROM pairs p JOIN owners o ON o.collection_uuid = p.collection_uuid
+GROUP BY o.user_id"""
+
+ORACLE_SQL.update({
+    "duplicate_video_urls": DUPLICATE_VIDEO_URLS_SQL,
+    "video_migration_status": VIDEO_MIGRATION_STATUS_SQL,
+    "backfill_datasources": BACKFILL_DATASOURCES_SQL,
+    "datasources_merge": DATASOURCES_MERGE_SQL,
+    "collection_datasource_merge": COLLECTION_DATASOURCE_MERGE_SQL,
+    "playlist_migration_run": PLAYLIST_MIGRATION_RUN_SQL,
+    "link_key_conflicts": LINK_KEY_CONFLICTS_SQL,
+    "best_source_ties": BEST_SOURCE_TIES_SQL,
+    "unmatched_url_reasons": UNMATCHED_URL_REASONS_SQL,
+    "migration_summary_by_owner": MIGRATION_SUMMARY_BY_OWNER_SQL,
+    # The streaming jobs end with the same result as their batch jobs.
+    "pending_items_stream": PENDING_PLAYLIST_ITEMS_SQL,
+    "playlist_links_stream": PLAYLIST_LINKS_SQL,
+    "image_task_status_stream": IMAGE_TASK_DAILY_STATUS_SQL,
+})
