@@ -60,3 +60,25 @@ def test_labelled_sheet_keeps_every_row(spark, sf_dir):
     rows = Catalog(spark, sf_dir).sheet_rows
     out = curation.labelled_sheet(rows, SINGLEPAGE)
     assert out.count() == rows.filter("sheet = 'singlepage'").count()
+
+
+def test_task_batch_rerun_adds_nothing(spark, sf_dir, tmp_path):
+    from tunekeep.plans import deliveries
+    out = str(tmp_path / "queue")
+    first = deliveries.delivered_task_batch(spark, sf_dir, out_dir=out)
+    again = deliveries.delivered_task_batch(spark, sf_dir, out_dir=out)
+    assert first.count() == again.count()
+    assert again.groupBy("id").count().filter("count > 1").count() == 0
+
+
+def test_tracks_snapshot_changes_only_reviewed_documents(spark, sf_dir, tmp_path):
+    from tunekeep.plans import deliveries
+    from tunekeep.sources.catalog import Catalog
+    snap = deliveries.delivered_tracks_snapshot(spark, sf_dir, out_dir=str(tmp_path / "s"))
+    base = Catalog(spark, sf_dir).tracks
+    edited = {r.id for r in curation.track_wiki_update(spark, sf_dir).collect()}
+    changed = (snap.alias("n").join(base.alias("o"), "id")
+               .filter("NOT (n.info <=> o.info) OR NOT (n.title <=> o.title)")
+               .select("id").collect())
+    assert {r.id for r in changed} <= edited
+    assert snap.count() == base.count()

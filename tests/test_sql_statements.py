@@ -5,7 +5,7 @@ import tempfile
 import pytest
 
 from tests.conftest import duck_rows, spark_rows
-from tunekeep.plans import audits, curation, merges, migration
+from tunekeep.plans import audits, curation, deliveries, merges, migration
 from tunekeep.plans.run import migrate
 from tunekeep.streaming import jobs as streams
 from tunekeep.plans import curation_sql, migration_sql
@@ -63,6 +63,8 @@ JOBS = {
     "image_crawl_tasks_singlepage": curation.image_crawl_tasks_singlepage,
     "image_crawl_tasks_albumpage": curation.image_crawl_tasks_albumpage,
     "crawlingtasks_merge": merges.crawlingtasks_merge,
+    "sink_report": deliveries.delivered_track_wiki_report,
+    "sink_append": deliveries.delivered_task_batch,
     "pending_items_stream": streams.pending_items_stream,
     "playlist_links_stream": streams.playlist_links_stream,
     "image_task_status_stream": streams.image_task_status_stream,
@@ -71,7 +73,7 @@ JOBS = {
 JSON_COLUMNS = {"backfill_datasources": ("info", "ext"), "datasources_merge": ("info", "ext"),
                 "image_crawl_tasks_singlepage": ("task_detail",),
                 "image_crawl_tasks_albumpage": ("task_detail",),
-                "crawlingtasks_merge": ("task_detail",)}
+                "crawlingtasks_merge": ("task_detail",), "sink_append": ("task_detail",)}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))

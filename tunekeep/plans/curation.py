@@ -289,7 +289,7 @@ def labelled_sheet(sheet_rows: DataFrame, layout: SheetLayout, name: str = "labe
     """The raw sheet rows with the label added, aligned by row_pos."""
     labels = review_labels(sheet_rows, layout).select("row_pos", F.col("label").alias(name))
     rows = sheet_rows.filter(F.col("sheet") == layout.sheet)
-    return rows.join(labels, "row_pos", "left")
+    return rows.join(labels, "row_pos", "left").select("sheet", "row_pos", "cells", name)
 
 
 def wiki_edit_net_effect(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -221,7 +221,10 @@ SELECT id, action_id, object_id, task_detail, priority, NULL AS status,
        CAST(NULL AS TIMESTAMP) AS created_at
 FROM tasks WHERE id NOT IN (SELECT id FROM crawlingtasks)"""
 
+# Written and read back, the report and the task queue are the jobs' results.
 ORACLE_SQL.update({
+    "sink_report": TRACK_WIKI_REPORT_SQL,
+    "sink_append": CRAWLINGTASKS_MERGE_SQL,
     "image_crawl_tasks_singlepage": IMAGE_CRAWL_TASKS_SINGLEPAGE_SQL,
     "image_crawl_tasks_albumpage": IMAGE_CRAWL_TASKS_ALBUMPAGE_SQL,
     "crawlingtasks_merge": CRAWLINGTASKS_MERGE_SQL,
