@@ -65,9 +65,9 @@ def test_labelled_sheet_keeps_every_row(spark, sf_dir):
 def test_task_batch_rerun_adds_nothing(spark, sf_dir, tmp_path):
     from tunekeep.plans import deliveries
     out = str(tmp_path / "queue")
-    first = deliveries.delivered_task_batch(spark, sf_dir, out_dir=out)
+    first = deliveries.delivered_task_batch(spark, sf_dir, out_dir=out).count()
     again = deliveries.delivered_task_batch(spark, sf_dir, out_dir=out)
-    assert first.count() == again.count()
+    assert again.count() == first
     assert again.groupBy("id").count().filter("count > 1").count() == 0
 
 
