@@ -65,6 +65,8 @@ JOBS = {
     "crawlingtasks_merge": merges.crawlingtasks_merge,
     "sink_report": deliveries.delivered_track_wiki_report,
     "sink_append": deliveries.delivered_task_batch,
+    "stale_migrated_sources": audits.stale_migrated_sources,
+    "sheet_conflicting_reviews": curation.sheet_conflicting_reviews,
     "pending_items_stream": streams.pending_items_stream,
     "playlist_links_stream": streams.playlist_links_stream,
     "image_task_status_stream": streams.image_task_status_stream,

@@ -40,7 +40,8 @@ JOBS: dict[str, Job] = {
         audits.existing_link_audit, audits.datasource_uri_check, audits.track_release_match,
         audits.unmatched_url_reasons, audits.approx_pending_urls_per_owner,
         audits.approx_playlist_reach_per_video, audits.approx_duration_quantiles,
-        identity.media_identity_groups,
+        identity.media_identity_groups, audits.stale_migrated_sources,
+        curation.sheet_conflicting_reviews,
         deliveries.delivered_track_wiki_report, deliveries.delivered_labelled_sheet,
         deliveries.delivered_link_script, deliveries.delivered_task_batch,
         deliveries.delivered_tracks_snapshot,

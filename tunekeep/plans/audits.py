@@ -337,3 +337,29 @@ def approx_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count("duration_ms").alias("n"), q.alias("_q"))
             .select("source_name", "n", F.col("_q")[0].cast("bigint").alias("p50"),
                     F.col("_q")[1].cast("bigint").alias("p95")))
+
+
+# ---------------------------------------------------------------- repairs
+
+def stale_migrated_sources(spark: SparkSession, base_dir: str,
+                           prefix: str = WATCH_URL_PREFIX) -> DataFrame:
+    """Sources migrated from a legacy video that no longer agree with it.
+
+    Link resolution through ``old_video_id`` trusts that the source still
+    carries the video's watch URL.  ``missing_video``: the video is gone;
+    ``url_changed``: the video's current URL differs from the source's (or
+    either is NULL).
+    """
+    cat = Catalog(spark, base_dir)
+    vids = mig.video_urls(cat.videos, prefix).select(
+        F.col("video_id").alias("old_video_id"), F.col("youtube_url").alias("video_url"),
+        F.lit(True).alias("_known"))
+    rows = (cat.datasources.filter(F.col("old_video_id").isNotNull())
+            .select("id", "old_video_id", "source_uri")
+            .join(vids, "old_video_id", "left"))
+    problem = (F.when(F.col("_known").isNull(), F.lit("missing_video"))
+               .when(~F.coalesce(F.col("source_uri") == F.col("video_url"), F.lit(False)),
+                     F.lit("url_changed")))
+    return (rows.select("id", "old_video_id", "source_uri", "video_url",
+                        problem.alias("problem"))
+            .filter(F.col("problem").isNotNull()))

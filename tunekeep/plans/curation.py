@@ -351,3 +351,23 @@ def wiki_status_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
 def wiki_status_albums(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wiki fields and readability of every album info document."""
     return wiki_status(Catalog(spark, base_dir).albums, "uuid")
+
+
+def sheet_conflicting_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys whose eligible wiki reviews disagree: both 'added' and 'not ok' rows.
+
+    Sheet order decides the outcome of such keys, so editors confirm them.
+    """
+    cat = Catalog(spark, base_dir)
+    out = None
+    for layout in (SINGLEPAGE, ALBUMPAGE):
+        edits = eligible_edits(cat.sheet_rows, layout).filter(F.col("key").isNotNull())
+        per_key = (edits.groupBy("key").agg(
+            F.count(F.when(F.col("memo") == "added", True)).alias("n_added"),
+            F.count(F.when(F.col("memo") == "not ok", True)).alias("n_not_ok"),
+            F.max_by("memo", "row_pos").alias("final_memo"))
+            .filter((F.col("n_added") > 0) & (F.col("n_not_ok") > 0))
+            .select(F.lit(layout.sheet).alias("sheet"), F.col("key").alias("key_value"),
+                    "n_added", "n_not_ok", "final_memo"))
+        out = per_key if out is None else out.unionByName(per_key)
+    return out

@@ -229,3 +229,11 @@ ORACLE_SQL.update({
     "image_crawl_tasks_albumpage": IMAGE_CRAWL_TASKS_ALBUMPAGE_SQL,
     "crawlingtasks_merge": CRAWLINGTASKS_MERGE_SQL,
 })
+
+SHEET_CONFLICTING_REVIEWS_SQL = "WITH " + _SHEETS + """
+SELECT sheet, key AS key_value, count(*) FILTER (memo = 'added') AS n_added,
+       count(*) FILTER (memo = 'not ok') AS n_not_ok, arg_max(memo, row_pos) AS final_memo
+FROM eligible WHERE key IS NOT NULL GROUP BY sheet, key
+HAVING count(*) FILTER (memo = 'added') > 0 AND count(*) FILTER (memo = 'not ok') > 0"""
+
+ORACLE_SQL["sheet_conflicting_reviews"] = SHEET_CONFLICTING_REVIEWS_SQL

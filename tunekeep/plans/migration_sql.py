@@ -378,3 +378,13 @@ ORACLE_SQL.update({
     "playlist_links_stream": PLAYLIST_LINKS_SQL,
     "image_task_status_stream": IMAGE_TASK_DAILY_STATUS_SQL,
 })
+
+STALE_MIGRATED_SOURCES_SQL = "WITH " + _VIDEO_URLS + """
+SELECT d.id, d.old_video_id, d.source_uri, v.youtube_url AS video_url,
+       CASE WHEN v.video_id IS NULL THEN 'missing_video' ELSE 'url_changed' END AS problem
+FROM datasources d LEFT JOIN video_urls v ON v.video_id = d.old_video_id
+WHERE d.old_video_id IS NOT NULL
+  AND (v.video_id IS NULL OR d.source_uri IS NULL OR v.youtube_url IS NULL
+       OR d.source_uri <> v.youtube_url)"""
+
+ORACLE_SQL["stale_migrated_sources"] = STALE_MIGRATED_SOURCES_SQL
