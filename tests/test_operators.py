@@ -104,3 +104,12 @@ def test_positions_split_a_hot_group(spark):
         for k, r in enumerate(members, start=1):
             want[(g, r[2])] = k
     assert got == want
+
+
+def test_components_of_inputs_that_are_already_stars(spark):
+    ensure_checkpoint_dir(spark)
+    edges = [("y", "x"), ("b", "c"), ("b", "d"), ("q", "p"), ("r", "p")]
+    got = {r.node: r.component for r in
+           connected_components(spark.createDataFrame(edges, "a string, b string")).collect()}
+    assert got == {"x": "x", "y": "x", "b": "b", "c": "b", "d": "b", "p": "p", "q": "p",
+                   "r": "p"}

@@ -1,9 +1,8 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
 Alternates the large-star and small-star rounds of Kiveris et al.,
-"Connected Components in MapReduce and Beyond" (SoCC 2014) until the edge set
-stops changing; the graph then consists of stars centred on each component's
-smallest node.  Each round is a min-aggregate (combined map-side) and a join,
+"Connected Components in MapReduce and Beyond" (SoCC 2014) until the edges
+form stars centred on each component's smallest node.  Each round is a min-aggregate (combined map-side) and a join,
 so a node with a huge neighbourhood never lands whole in one task.  Lineage is
 cut with ``checkpoint()`` every round, in the shared checkpoint folder.
 """
@@ -34,25 +33,33 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(centre).filter(F.col("a") != F.col("b")).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge joins a leaf to a centre and no node is both.
+
+    Both rounds keep each component connected, so a star forest means every
+    component has collapsed onto its smallest node.
+    """
+    roles = (edges.select(F.col("a").alias("n"), F.lit(1).alias("leaf"), F.lit(0).alias("hub"))
+             .unionByName(edges.select(F.col("b").alias("n"), F.lit(0).alias("leaf"),
+                                       F.lit(1).alias("hub"))))
+    bad = (roles.groupBy("n").agg(F.sum("leaf").alias("leaf"), F.sum("hub").alias("hub"))
+           .filter((F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("hub") > 0))))
+    return bad.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``(node, component)`` for every node on an edge; component = smallest node.
 
     ``edges`` has string columns ``a`` and ``b``.
     """
+    # Edges point from the larger node to the smaller, as the rounds emit them.
     current = (edges.filter(F.col("a") != F.col("b"))
-               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+               .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                .distinct().checkpoint())
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        # Both edge sets are distinct, so they are equal iff a full outer join
-        # on the whole edge has no one-sided row.
-        diff = (nxt.withColumn("_n", F.lit(True))
-                .join(current.withColumn("_c", F.lit(True)), ["a", "b"], "full_outer")
-                .filter(F.col("_n").isNull() | F.col("_c").isNull()))
-        changed = diff.limit(1).count() > 0
-        current = nxt
-        if not changed:
+        if _is_star_forest(current):
             break
+        current = _small_star(_large_star(current)).checkpoint()
     else:
         raise RuntimeError("connected components did not converge")
     # Converged: every edge joins a node to its component's smallest node.
