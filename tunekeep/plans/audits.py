@@ -8,7 +8,7 @@ group's members except where the report's output is that list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunekeep.config import IMAGE_ACTION_ID, WATCH_URL_PREFIX, MigrationParams
@@ -79,7 +79,6 @@ def top_videos_by_playlists(spark: SparkSession, base_dir: str, k: int = 100) ->
     order = [F.col("n_playlists").desc(), F.col("video_id").asc()]
     top = per_video.orderBy(*order).limit(k)
     # At most k rows reach this window.
-    from pyspark.sql import Window
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 BATCH_COLUMN = "batch"
 
@@ -56,12 +57,11 @@ def append_batch(df: DataFrame, table_dir: str, run_id: str) -> None:
 def read_batches(spark: SparkSession, table_dir: str, schema: StructType,
                  exclude_run: str | None = None) -> DataFrame:
     """Rows appended to ``table_dir``, optionally without one run's batch."""
-    from pyspark.sql.types import StringType, StructField
     full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, StringType(), True)])
     try:
         df = spark.read.schema(full).parquet(table_dir)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise
     if exclude_run is not None:
@@ -70,12 +70,11 @@ def read_batches(spark: SparkSession, table_dir: str, schema: StructType,
 
 
 def read_batch(spark: SparkSession, table_dir: str, schema: StructType, run_id: str) -> DataFrame:
-    from pyspark.sql.types import StringType, StructField
     full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, StringType(), True)])
     try:
         df = spark.read.schema(full).parquet(table_dir)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise
     return df.filter(F.col(BATCH_COLUMN) == run_id).drop(BATCH_COLUMN)

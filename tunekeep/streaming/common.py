@@ -8,9 +8,10 @@ into one folder per micro-batch id, so a replayed batch overwrites itself.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tunekeep.operators.dedupe import keep_first
 from tunekeep.sources.schemas import TABLES
@@ -48,12 +49,11 @@ def run_updates(df: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
 def latest_updates(spark: SparkSession, out_dir: str, schema: StructType,
                    keys: list[str]) -> DataFrame:
     """The current row of every key: its update from the latest micro-batch."""
-    from pyspark.sql.types import LongType, StructField
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
     try:
         rows = spark.read.schema(full).parquet(out_dir)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise
     return keep_first(rows, keys, [-F.col("batch_id")]).select(*schema.fieldNames())

@@ -18,6 +18,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField,
+                               StructType)
 
 from tunekeep.config import IMAGE_ACTION_ID, MigrationParams
 from tunekeep.plans import migration as mig
@@ -25,8 +27,6 @@ from tunekeep.session import fresh_work_dir
 from tunekeep.sources.catalog import Catalog
 from tunekeep.sources.schemas import COLLECTION_DATASOURCE
 from tunekeep.streaming.common import latest_updates, run_append, run_updates, table_stream
-from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField,
-                               StructType)
 
 
 def pending_stream(spark: SparkSession, base_dir: str,
