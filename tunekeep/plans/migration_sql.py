@@ -39,7 +39,14 @@ pending AS (
 _COUNT_TEXT = ("json_extract_string(CASE WHEN json_type(CASE WHEN json_valid({d}) THEN {d} END)"
                " = 'OBJECT' THEN {d} END, '$.all')")
 
-_CANDIDATES = _PENDING + f""",
+_EXACT_MATCH = "r.track_name = t.title AND r.track_artist = t.artist"
+# Case- and accent-insensitive release match: marks stripped, then lower-cased.
+_FOLDED_MATCH = ("lower(strip_accents(r.track_name)) = lower(strip_accents(t.title)) "
+                 "AND lower(strip_accents(r.track_artist)) = lower(strip_accents(t.artist))")
+
+
+def _candidates(release_match: str) -> str:
+    return _PENDING + f""",
 counts AS (
   SELECT track_id,
          max(CASE WHEN regexp_full_match(t, '[0-9]+') THEN TRY_CAST(t AS BIGINT) END) AS source_count
@@ -56,8 +63,7 @@ cands AS (
   LEFT JOIN counts cn ON cn.track_id = d.track_id
   WHERE d.valid = 1 AND d.track_id <> ''
     AND d.source_uri IN (SELECT youtube_url FROM pending)
-    AND EXISTS (SELECT 1 FROM releases r WHERE r.valid = 1 AND r.track_name = t.title
-                                          AND r.track_artist = t.artist)
+    AND EXISTS (SELECT 1 FROM releases r WHERE r.valid = 1 AND {release_match})
 ),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY youtube_url ORDER BY source_count DESC NULLS LAST,
@@ -84,6 +90,9 @@ best_links AS (
     FROM pending p JOIN best b ON b.youtube_url = p.youtube_url) WHERE rn = 1
 )"""
 
+
+_CANDIDATES = _candidates(_EXACT_MATCH)
+
 PENDING_PLAYLIST_ITEMS_SQL = ("WITH " + _PENDING +
                               " SELECT collection_uuid, youtube_url, video_id, rank, ext FROM pending")
 BEST_SOURCE_PER_URL_SQL = "WITH " + _CANDIDATES + " SELECT * FROM best"
@@ -388,3 +397,7 @@ WHERE d.old_video_id IS NOT NULL
        OR d.source_uri <> v.youtube_url)"""
 
 ORACLE_SQL["stale_migrated_sources"] = STALE_MIGRATED_SOURCES_SQL
+
+BEST_SOURCE_PER_URL_CI_SQL = "WITH " + _candidates(_FOLDED_MATCH) + " SELECT * FROM best"
+
+ORACLE_SQL["best_source_per_url_ci"] = BEST_SOURCE_PER_URL_CI_SQL

@@ -29,22 +29,29 @@ from tunekeep.sources.schemas import COLLECTION_DATASOURCE
 from tunekeep.streaming.common import latest_updates, run_append, run_updates, table_stream
 
 
+# Files read per micro-batch: large enough to amortise a batch over a big
+# folder, small enough to keep each batch's shuffle modest.
+FILES_PER_BATCH = 16
+
+
 def pending_stream(spark: SparkSession, base_dir: str,
-                   params: MigrationParams | None = None) -> DataFrame:
+                   params: MigrationParams | None = None,
+                   files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     cat = Catalog(spark, base_dir)
-    items = table_stream(spark, base_dir, "collection_video")
+    items = table_stream(spark, base_dir, "collection_video", files_per_batch)
     return mig.pending_items(cat.collections, items, cat.videos, cat.collection_datasource,
                              params)
 
 
 def pending_items_stream(spark: SparkSession, base_dir: str,
                          params: MigrationParams | None = None,
-                         work_dir: str | None = None) -> DataFrame:
+                         work_dir: str | None = None,
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Pending playlist items maintained from a stream of legacy items."""
     work = work_dir or fresh_work_dir(spark, "pending-items-stream")
     out = f"{work}/out"
-    run_append(pending_stream(spark, base_dir, params).select(*mig.PENDING_COLUMNS), out,
-               f"{work}/checkpoint")
+    items = pending_stream(spark, base_dir, params, files_per_batch)
+    run_append(items.select(*mig.PENDING_COLUMNS), out, f"{work}/checkpoint")
     schema = StructType([StructField("collection_uuid", StringType()),
                          StructField("youtube_url", StringType()),
                          StructField("video_id", LongType()),
@@ -74,10 +81,12 @@ def link_candidates(spark: SparkSession, base_dir: str, pending: DataFrame,
 
 def playlist_links_stream(spark: SparkSession, base_dir: str,
                           params: MigrationParams | None = None,
-                          work_dir: str | None = None) -> DataFrame:
+                          work_dir: str | None = None,
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Final playlist links maintained from a stream of legacy items."""
     work = work_dir or fresh_work_dir(spark, "playlist-links-stream")
-    cands = link_candidates(spark, base_dir, pending_stream(spark, base_dir, params), params)
+    items = pending_stream(spark, base_dir, params, files_per_batch)
+    cands = link_candidates(spark, base_dir, items, params)
     first = F.min(F.struct(F.col("rank"), F.col("video_id"), F.col("ext").isNotNull(),
                            F.col("ext"), F.col("datasource_id").isNotNull(),
                            F.col("datasource_id"))).alias("_first")
@@ -99,10 +108,11 @@ DAILY_OBJECT_COUNTS = StructType([StructField("day", DateType()),
 
 def image_task_status_stream(spark: SparkSession, base_dir: str,
                              action_id: str = IMAGE_ACTION_ID,
-                             work_dir: str | None = None) -> DataFrame:
+                             work_dir: str | None = None,
+                             files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Daily image-task counts by status maintained from a stream of tasks."""
     work = work_dir or fresh_work_dir(spark, "image-task-status-stream")
-    tasks = table_stream(spark, base_dir, "crawlingtasks")
+    tasks = table_stream(spark, base_dir, "crawlingtasks", files_per_batch)
     counts = (tasks.filter(F.col("action_id") == action_id)
               .groupBy(F.to_date("created_at").alias("day"), "status", "object_id")
               .agg(F.count(F.lit(1)).alias("n")))
