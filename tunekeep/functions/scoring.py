@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tunekeep.functions import jsondoc
 
@@ -26,21 +25,50 @@ def play_count(data_source_count: Column) -> Column:
     return jsondoc.whole_number_at(data_source_count, "$.all")
 
 
-def _fold_one(text: str | None) -> str | None:
-    if text is None:
-        return None
+def _strip_marks(text: str) -> str:
     decomposed = unicodedata.normalize("NFD", text)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
-    return stripped.casefold()
+    return "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
 
 
-@F.pandas_udf(StringType())
-def fold_text(text: pd.Series) -> pd.Series:
+@functools.cache
+def _fold_rules() -> tuple[str, str, tuple[tuple[str, str], ...]]:
+    """Per-character folds of the Basic Multilingual Plane, from the Unicode database.
+
+    Each character folds to its canonical decomposition without combining
+    marks, case-folded.  Returns the characters that fold to one other
+    character, their folds, then the combining marks (folded to nothing), and
+    separately the few characters that fold to several (such as 'ß' to 'ss').
+    """
+    sources, targets, marks, expansions = [], [], [], []
+    for code in range(0x80, 0x10000):
+        if 0xD800 <= code <= 0xDFFF:
+            continue
+        ch = chr(code)
+        if unicodedata.category(ch).startswith("M"):
+            marks.append(ch)
+            continue
+        folded = _strip_marks(ch).casefold()
+        if folded == ch:
+            continue
+        if len(folded) == 1:
+            sources.append(ch)
+            targets.append(folded)
+        elif folded != _strip_marks(ch).lower():
+            expansions.append((ch, folded))
+    return "".join(sources + marks), "".join(targets), tuple(expansions)
+
+
+def fold_text(text: Column | str) -> Column:
     """Case- and accent-insensitive match key.
 
-    NFD form, combining marks removed, then case-folded.  Letters without a
-    decomposition (such as 'đ') keep their identity and white space is kept,
-    so a trailing blank still separates two names.  Spark has no Unicode
-    normalisation built in; this runs Arrow-batched on dimension tables only.
+    Canonical decomposition with combining marks removed, then case-folded.
+    Letters without a decomposition (such as 'đ') keep their identity and
+    white space is kept, so a trailing blank still separates two names.  One
+    ``translate`` over a table derived from the Unicode database, so the key
+    is computed in generated JVM code.
     """
-    return text.map(_fold_one, na_action="ignore")
+    sources, targets, expansions = _fold_rules()
+    out = F.translate(F.col(text) if isinstance(text, str) else text, sources, targets)
+    for ch, folded in expansions:
+        out = F.replace(out, F.lit(ch), F.lit(folded))
+    return F.lower(out)
