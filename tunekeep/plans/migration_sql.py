@@ -251,7 +251,7 @@ new_sources AS (
          0 AS display_status,
          CASE WHEN ext_obj IS NULL OR json_exists(ext_obj, '$.Title') THEN ext
               WHEN json_keys(ext_obj) = [] THEN json_object('Title', title)::VARCHAR
-              ELSE regexp_replace(ext_obj, '\\}}\\s*$', ',"Title":'
+              ELSE regexp_replace(json(ext_obj), '\\}}$', ',"Title":'
                                   || coalesce(to_json(title)::VARCHAR, 'null') || '}}')
          END AS ext,
          video_id AS old_video_id, right(youtube_url, 11) AS youtube_id, 210315 AS is_migrate
