@@ -11,6 +11,7 @@ JOBS = [migration.pending_playlist_items, migration.best_source_per_url,
         curation.track_wiki_update, curation.failed_image_report_singlepage,
         curation.wiki_edit_net_effect, audits.migration_summary_by_owner,
         audits.existing_link_audit, audits.unmatched_url_reasons, audits.best_source_ties,
+        audits.playlist_priority_collisions, migration.best_source_per_url_ci,
         merges.collection_datasource_merge, scripts.link_insert_script]
 
 
@@ -35,7 +36,8 @@ def test_pending_items_prune_and_push_down(spark, sf_dir):
     assert "ReadSchema: struct<id:bigint,filename:string,valid:int>" in text
 
 
-def test_case_insensitive_match_is_the_only_python_step(spark, sf_dir):
+def test_case_insensitive_match_runs_without_python(spark, sf_dir):
     text = plan_text(migration.best_source_per_url_ci(spark, sf_dir))
-    assert "ArrowEvalPython" in text
+    assert "ArrowEvalPython" not in text
     assert "BatchEvalPython" not in text
+    assert "translate(" in text

@@ -30,6 +30,7 @@ JOBS = {
     "image_task_daily_status": audits.image_task_daily_status,
     "track_release_match": audits.track_release_match,
     "existing_link_audit": audits.existing_link_audit,
+    "playlist_priority_collisions": audits.playlist_priority_collisions,
     "datasource_uri_check": audits.datasource_uri_check,
     "singlepage_sheet_rows": curation.singlepage_sheet_rows,
     "albumpage_sheet_rows": curation.albumpage_sheet_rows,

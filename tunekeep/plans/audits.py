@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tunekeep.config import IMAGE_ACTION_ID, WATCH_URL_PREFIX, MigrationParams
 from tunekeep.functions import jsondoc, scoring, urls
 from tunekeep.operators.dedupe import keep_first
+from tunekeep.plans import merges
 from tunekeep.plans import migration as mig
 from tunekeep.sources.catalog import Catalog
 
@@ -271,6 +272,46 @@ def migration_summary_by_owner(spark: SparkSession, base_dir: str,
                         "n_migrated", "n_unresolved")
 
 
+def priority_collisions(existing: DataFrame, added: DataFrame) -> DataFrame:
+    """Playlists where a link added by the run shares its priority with another link.
+
+    ``existing`` and ``added`` are link-table rows (``collection_id``,
+    ``priority``).  Counts are taken per (playlist, priority) first, so a huge
+    playlist is spread over many tasks, and only then per playlist.  A NULL
+    priority holds no position and never collides; such links still count in
+    ``n_links``.
+    """
+    rows = (existing.select("collection_id", "priority", F.lit(0).alias("_new"))
+            .unionByName(added.select("collection_id", "priority", F.lit(1).alias("_new"))))
+    slots = rows.groupBy("collection_id", "priority").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_new").alias("_n_new"))
+    colliding = (F.col("priority").isNotNull() & (F.col("_n") > 1) & (F.col("_n_new") > 0))
+    per_playlist = slots.groupBy("collection_id").agg(
+        F.sum("_n").alias("n_links"),
+        F.sum("_n_new").alias("n_new_links"),
+        F.count("priority").alias("n_priorities"),
+        F.count(F.when(colliding, True)).alias("n_colliding"),
+        F.sum(F.when(colliding, F.col("_n"))).alias("n_colliding_links"),
+        F.min(F.when(colliding, F.col("priority"))).alias("first_colliding"))
+    return per_playlist.filter(F.col("n_colliding") > 0).select(
+        "collection_id", "n_links", "n_new_links", "n_priorities", "n_colliding",
+        "n_colliding_links", "first_colliding")
+
+
+def playlist_priority_collisions(spark: SparkSession, base_dir: str,
+                                params: MigrationParams | None = None) -> DataFrame:
+    """Playlists whose links would repeat a priority once this run's links are added.
+
+    Priorities order a playlist's links; the run copies each legacy item's
+    rank, so two items at one rank, or a new link landing on an existing
+    link's position, leave the order ambiguous.  The report lists those
+    playlists so editors can renumber them before the new model serves them.
+    """
+    plan = mig.MigrationPlan(Catalog(spark, base_dir), params)
+    added = merges.new_links(plan.links(), plan.collection_datasource)
+    return priority_collisions(plan.collection_datasource, added)
+
+
 # ---------------------------------------------------------------- crawl tasks
 
 def task_detail_fields(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -401,3 +401,23 @@ ORACLE_SQL["stale_migrated_sources"] = STALE_MIGRATED_SOURCES_SQL
 BEST_SOURCE_PER_URL_CI_SQL = "WITH " + _candidates(_FOLDED_MATCH) + " SELECT * FROM best"
 
 ORACLE_SQL["best_source_per_url_ci"] = BEST_SOURCE_PER_URL_CI_SQL
+
+# Playlists where a link added by the run shares a non-NULL priority with another link.
+PLAYLIST_PRIORITY_COLLISIONS_SQL = "WITH " + _CANDIDATES + "," + _LINKS + """,
+all_links AS (
+  SELECT collection_id, priority, 0 AS is_new FROM collection_datasource
+  UNION ALL SELECT collection_id, priority, 1 AS is_new FROM new_links
+),
+slots AS (
+  SELECT collection_id, priority, count(*) AS n, sum(is_new) AS n_new,
+         priority IS NOT NULL AND count(*) > 1 AND sum(is_new) > 0 AS colliding
+  FROM all_links GROUP BY collection_id, priority
+)
+SELECT collection_id, sum(n) AS n_links, sum(n_new) AS n_new_links,
+       count(priority) AS n_priorities, count(*) FILTER (WHERE colliding) AS n_colliding,
+       sum(n) FILTER (WHERE colliding) AS n_colliding_links,
+       min(priority) FILTER (WHERE colliding) AS first_colliding
+FROM slots GROUP BY collection_id
+HAVING count(*) FILTER (WHERE colliding) > 0"""
+
+ORACLE_SQL["playlist_priority_collisions"] = PLAYLIST_PRIORITY_COLLISIONS_SQL
