@@ -41,7 +41,7 @@ JOBS: dict[str, Job] = {
         audits.unmatched_url_reasons, audits.approx_pending_urls_per_owner,
         audits.approx_playlist_reach_per_video, audits.approx_duration_quantiles,
         identity.media_identity_groups, audits.stale_migrated_sources,
-        curation.sheet_conflicting_reviews,
+        curation.sheet_conflicting_reviews, audits.playlist_priority_collisions,
         deliveries.delivered_track_wiki_report, deliveries.delivered_labelled_sheet,
         deliveries.delivered_link_script, deliveries.delivered_task_batch,
         deliveries.delivered_tracks_snapshot,
