@@ -1,10 +1,16 @@
-"""Each job with a SQL statement of its result is compared with DuckDB at sf0.01."""
+"""Each job with a SQL statement of its result is compared with DuckDB.
 
+At sf0.01, and on the odd tables: a small catalog with NULLs, repeated rows
+and repeated keys.
+"""
+
+import os
 import tempfile
 
+import duckdb
 import pytest
 
-from tests.conftest import duck_rows, spark_rows
+from tests.conftest import TABLES, duck_rows, spark_rows
 from tunekeep.plans import audits, curation, deliveries, merges, migration
 from tunekeep.plans.run import migrate
 from tunekeep.streaming import jobs as streams
@@ -80,11 +86,31 @@ JSON_COLUMNS = {"backfill_datasources": ("info", "ext"), "datasources_merge": ("
                 "crawlingtasks_merge": ("task_detail",), "sink_append": ("task_detail",)}
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_sql(spark, sf_dir, duck, name):
-    df = JOBS[name](spark, sf_dir)
+ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="module")
+def odd_duck():
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{ODD}/{t}.parquet')")
+    return con
+
+
+def compare(spark, base_dir, con, name):
+    df = JOBS[name](spark, base_dir)
     json_cols = JSON_COLUMNS.get(name, ())
     got = spark_rows(df, json_cols)
-    want = duck_rows(duck, ORACLE_SQL[name], df.columns, json_cols)
+    want = duck_rows(con, ORACLE_SQL[name], df.columns, json_cols)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_sql(spark, sf_dir, duck, name):
+    compare(spark, sf_dir, duck, name)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_sql_on_odd_tables(spark, odd_duck, name):
+    compare(spark, ODD, odd_duck, name)
