@@ -11,13 +11,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins from runtime
-# sizes and splits skewed join partitions; UTC keeps dates stable.
+# sizes and splits skewed join partitions; UTC keeps dates stable.  Streaming
+# aggregates keep one state row per key without a watermark, so state lives
+# in RocksDB (off the JVM heap) with changelog checkpoints (each micro-batch
+# uploads only what changed).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
