@@ -176,11 +176,9 @@ def unmatched(pending: DataFrame, best: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- step 4
 
-def _item_order(with_source: bool) -> list[Column]:
-    order = [F.col("rank"), F.col("video_id"), *asc_nulls_first("ext")]
-    if with_source:
-        order += asc_nulls_first("datasource_id")
-    return order
+def _item_order() -> list[Column]:
+    """The order that picks a (playlist, URL) pair's item: rank, video, ext."""
+    return [F.col("rank"), F.col("video_id"), *asc_nulls_first("ext")]
 
 
 def migrated_sources(datasources: DataFrame) -> DataFrame:
@@ -193,24 +191,30 @@ def resolved_links(pending: DataFrame, best_all: DataFrame, datasources: DataFra
                    count_items: bool = False) -> DataFrame:
     """One link per pending (playlist, URL) in a single pass over the items.
 
-    Items whose URL has a best source take it; the others take each source
-    migrated from their video (NULL when none).  The first item per pair under
-    (rank, video_id, ext, datasource_id) wins; ``via_best`` tells the branch,
-    which is the same for every item of a pair.  Of several sources migrated
-    from one video the smallest id is the one the order picks, so sources are
-    reduced to one per video first and the join cannot fan out.
-    ``count_items`` adds ``n_items``, the pair's pending rows.
+    The first item per pair under (rank, video_id, ext) is kept, then its
+    source attached: the URL's best source when it has one, otherwise the
+    smallest source migrated from the kept item's video (NULL when none).
+    Choosing before attaching is exact: a pair's items share the URL, and the
+    migrated source depends on the video alone, so items left tied by that
+    order resolve alike.  Keeping first on the pair reuses the partitioning of
+    the pending items' anti-join on the same key, and both lookups then see
+    one row per pair.  Sources are reduced to one per video first, so the
+    lookup cannot fan out.  ``via_best`` tells the branch; ``count_items``
+    adds ``n_items``, the pair's pending rows.
     """
+    keys = ["collection_uuid", "youtube_url"]
+    extra = {"n_items": F.count(F.lit(1))} if count_items else None
+    pairs = keep_first(pending, keys, _item_order(), extra)
     best = best_all.select("youtube_url", F.col("datasource_id").alias("_best"))
-    items = pending.join(best, "youtube_url", "left")
     mig = (migrated_sources(datasources).groupBy(F.col("video_id").alias("_vid"))
-           .agg(F.min("datasource_id").alias("datasource_id")))
-    joined = items.join(mig, (items.video_id == mig._vid) & items._best.isNull(), "left")
-    rows = joined.select(*[c for c in pending.columns],
-                         F.coalesce(F.col("_best"), F.col("datasource_id")).alias("datasource_id"),
-                         F.col("_best").isNotNull().alias("via_best"))
-    extra = {"n_items": F.count(F.lit(1))} if count_items else None
-    return keep_first(rows, ["collection_uuid", "youtube_url"], _item_order(True), extra)
+           .agg(F.min("datasource_id").alias("_mig")))
+    with_best = pairs.join(best, "youtube_url", "left")
+    joined = with_best.join(mig, (with_best.video_id == mig._vid) & with_best._best.isNull(),
+                            "left")
+    return joined.select(*keys, *[c for c in pending.columns if c not in keys],
+                         F.coalesce(F.col("_best"), F.col("_mig")).alias("datasource_id"),
+                         F.col("_best").isNotNull().alias("via_best"),
+                         *(extra or {}).keys())
 
 
 def links_migrated(pending: DataFrame, best_all: DataFrame, datasources: DataFrame) -> DataFrame:
