@@ -79,3 +79,48 @@ def test_partitioning_changes_no_result(spark, sf_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert three == seventeen
+
+
+items = st.lists(st.tuples(st.sampled_from("pq"), st.sampled_from("uvw"), st.integers(1, 4),
+                           st.one_of(st.none(), st.integers(0, 2)),
+                           st.one_of(st.none(), st.sampled_from(["x", "y"]))),
+                 min_size=1, max_size=40)
+best_urls = st.dictionaries(st.sampled_from("uvw"), st.sampled_from(["B1", "B2"]))
+migrated = st.lists(st.tuples(st.sampled_from(["D1", "D2", "D3"]), st.integers(1, 5)),
+                    max_size=6)
+
+
+def model_links(rows, best, sources):
+    """Attach every item's source first, then keep each pair's first item.
+
+    The order puts NULL ranks first, as Spark sorts them, and breaks ties on
+    the source; picking before attaching must give the same links.
+    """
+    def source_of(url, video):
+        if url in best:
+            return best[url]
+        ids = [i for i, v in sources if v == video]
+        return min(ids) if ids else None
+
+    def key(item):
+        _, _, video, rank, ext, src = item
+        return (rank is not None, rank or 0, video, ext is not None, ext or "",
+                src is not None, src or "")
+
+    pairs = {}
+    for c, u, v, r, e in rows:
+        pairs.setdefault((c, u), []).append((c, u, v, r, e, source_of(u, v)))
+    return sorted(((*min(group, key=key), group[0][1] in best, len(group))
+                   for group in pairs.values()), key=str)
+
+
+@settings(max_examples=20, deadline=None)
+@given(items, best_urls, migrated)
+def test_resolved_links_match_attach_then_pick(spark, rows, best, sources):
+    # Made-up playlists, URLs, videos and source ids.
+    pending = spark.createDataFrame(
+        rows, "collection_uuid string, youtube_url string, video_id bigint, rank int, ext string")
+    best_df = spark.createDataFrame(list(best.items()), "youtube_url string, datasource_id string")
+    ds = spark.createDataFrame(sources, "id string, old_video_id bigint")
+    got = migration.resolved_links(pending, best_df, ds, count_items=True)
+    assert sorted((tuple(r) for r in got.collect()), key=str) == model_links(rows, best, sources)
