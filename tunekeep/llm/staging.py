@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +30,32 @@ def in_block_pairs(rows: DataFrame, group: str, row_id: str, weight: str, limit:
     blocks, and each block with itself, is one task.  Adds ``block`` (the row's
     own), ``low`` and ``high`` (the task's blocks).
     """
-    blocks = rows.groupBy(group).agg(
-        F.ceil(F.sum(weight) / F.lit(limit)).cast("int").alias("blocks"))
-    return (rows.join(blocks, group)
-            .withColumn("block", F.pmod(F.xxhash64(row_id), F.greatest("blocks", F.lit(1))).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1)))
+    large = (rows.groupBy(group).agg(F.ceil(F.sum(weight) / F.lit(limit)).cast("int").alias("blocks"))
+             .filter("blocks > 1"))
+    return (rows.join(large, group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+            .withColumn("block", F.pmod(F.xxhash64(row_id), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("low", F.least("block", "other"))
             .withColumn("high", F.greatest("block", "other"))
             .drop("blocks", "other"))
+
+
+def whole_groups(batches, key: str):
+    """Tables of equal ``key`` from the batches of a partition that is sorted by it."""
+    waiting = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        if not len(keys):
+            continue
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        if waiting and waiting[-1].column(key)[-1].as_py() != keys[0]:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+        for low, high in zip(cuts[:-1], cuts[1:]):
+            if high == len(keys):
+                waiting.append(batch.slice(low))
+            else:
+                yield pa.Table.from_batches([*waiting, batch.slice(low, high - low)])
+                waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
