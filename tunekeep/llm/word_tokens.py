@@ -11,7 +11,7 @@ import os
 from array import array
 
 # Distinct words remembered by a task, and characters split into words at once.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 CHUNK = 1_000_000
 
 
