@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunekeep.llm.staging import staged
-from tunekeep.llm.word_tokens import WordEncoder, tokenizer_file
+from tunekeep.llm.word_tokens import tokenizer_file, word_encoder
 
 CLASSES = 256
 # Ranks within a length class are counted in this many separate slices.
@@ -107,7 +107,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4
     end = np.array([end_id], np.uint32).tobytes()
 
     def cut(batches):
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 ids = batch.column(0)[at:at + 256].to_pylist()

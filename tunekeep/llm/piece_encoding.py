@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterable
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -50,6 +52,18 @@ class Vocabulary:
         self.rank = {piece: -lib.get_score(i) for piece, i in self.ids.items()}
 
 
+class Known(dict):
+    """What ``make`` returned for each key asked for so far."""
+
+    def __init__(self, make):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key):
+        value = self[key] = self.make(key)
+        return value
+
+
 class PieceEncoder:
     def __init__(self, vocabulary: Vocabulary):
         import ahocorasick
@@ -59,10 +73,15 @@ class PieceEncoder:
         for piece in vocabulary.ids:
             self.found.add_word(piece, piece)
         self.found.make_automaton()
-        self.known: dict[str, bytes] = {}
+        self.known = Known(self.word)
+        self.code = {piece: array("i", [i]).tobytes() for piece, i in vocabulary.ids.items()}
         self.letters = {piece for piece in vocabulary.ids if len(piece) == 1}
         self.longest = max(map(len, vocabulary.ids))
-        self.pairs: dict[tuple[str, str], bool] = {}
+        # For each start of a piece, the longest piece that is a shorter start of it.
+        self.shorter = Known(lambda start: next((start[:n] for n in range(len(start) - 1, 0, -1)
+                                                 if start[:n] in vocabulary.ids), ""))
+        # For each two pieces, whether the second may follow the first.
+        self.fits = Known(lambda pair: self.stays_apart(*pair))
         self.joined: dict[str, tuple[str, ...]] = {}
         # No piece continues after a word into the next blank, nor over a line end.
         line_ends = "" if any("\n" in piece for piece in vocabulary.ids) else "\n"
@@ -90,14 +109,6 @@ class PieceEncoder:
             rank[piece] = own
         return known
 
-    def fits(self, left: str, right: str) -> bool:
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) > REMEMBERED:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self.stays_apart(left, right)
-        return known
-
     def stays_apart(self, left: str, right: str) -> bool:
         """Whether merging the text of both pieces gives these two again.
 
@@ -118,40 +129,40 @@ class PieceEncoder:
             else:
                 return True
 
+    def first(self, text: str) -> str:
+        """The longest piece that ``text`` starts with."""
+        start = text[:self.found.longest_prefix(text)]
+        return start if start in self.vocabulary.ids else self.shorter[start]
+
     def run(self, text: str) -> list[str]:
         """Encode text of characters that are all pieces themselves."""
         longest = [piece for _, piece in self.found.iter_long(text)]
-        if all(map(self.fits, longest, longest[1:])) and "".join(longest) == text:
+        fits = self.fits
+        if all(map(fits.__getitem__, zip(longest, longest[1:]))) and "".join(longest) == text:
             return longest
-        ids, chosen = self.vocabulary.ids, []
-        failed, at, count = 0, 0, len(text)
-        size = self.found.longest_prefix(text)
+        chosen, shorter, failed, at, count = [], self.shorter, 0, 0, len(text)
+        piece = self.first(text)
         while at < count:
             # The longest piece here that may follow and leaves a position not yet given up.
-            while size and not ((piece := text[at:at + size]) in ids and not failed >> (at + size) & 1
-                                and (not chosen or self.fits(chosen[-1], piece))):
-                size -= 1
-            if size:
+            while piece and (failed >> (at + len(piece)) & 1 or chosen and not fits[chosen[-1], piece]):
+                piece = shorter[piece]
+            if piece:
                 chosen.append(piece)
-                at += size
-                size = self.found.longest_prefix(text[at:at + self.longest])
+                at += len(piece)
+                piece = self.first(text[at:at + self.longest])
             else:
                 failed |= 1 << at
-                size = len(chosen.pop())
-                at -= size
-                size -= 1
+                piece = shorter[chosen.pop()]
+                at = sum(map(len, chosen))
         return chosen
 
     def word(self, text: str) -> bytes:
-        vocabulary, ids = self.vocabulary, array("i")
+        code = self.code
         if self.letters.issuperset(text):
-            ids.extend(map(vocabulary.ids.__getitem__, self.run(text)))
-            return ids.tobytes()
-        for known, part in groupby(text, self.letters.__contains__):
-            part = "".join(part)
-            ids.extend(map(vocabulary.ids.__getitem__, self.run(part)) if known
-                       else map(vocabulary.byte_ids.__getitem__, part.encode()))
-        return ids.tobytes()
+            return b"".join(map(code.__getitem__, self.run(text)))
+        return b"".join(b"".join(map(code.__getitem__, self.run("".join(part)))) if known
+                        else array("i", map(self.vocabulary.byte_ids.__getitem__, "".join(part).encode())).tobytes()
+                        for known, part in groupby(text, self.letters.__contains__))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text with the end id, as native 32-bit integers."""
@@ -159,47 +170,54 @@ class PieceEncoder:
         for place, part in enumerate(pieces_of(text) if text else ()):
             # A blank stands before the text and for each space.
             words = self.words.findall(BLANK + part.replace(" ", BLANK))
-            try:
-                out.append(b"".join(map(self.known.__getitem__, words)))
-            except KeyError:
-                if len(self.known) > REMEMBERED:
-                    self.known.clear()
-                for word in words:
-                    if word not in self.known:
-                        self.known[word] = self.word(word)
-                out.append(b"".join(map(self.known.__getitem__, words)))
+            for cache in (self.known, self.fits):
+                if len(cache) > REMEMBERED:
+                    cache.clear()
+            out.append(b"".join(map(self.known.__getitem__, words)))
         return b"".join(out) + array("i", [self.vocabulary.end_id]).tobytes()
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         text = b"".join(map(self.vocabulary.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
         return text[1:] if text[:1] == " " else text
 
 
-def encode_pieces(docs: DataFrame, model: bytes, text_column: str = "text", id_column: str = "doc_id") -> DataFrame:
+@lru_cache(maxsize=1)
+def piece_encoder(model: bytes) -> PieceEncoder:
+    """The encoder of a model; later tasks of a Python process go on with the words it has learnt."""
+    return PieceEncoder(Vocabulary(model))
+
+
+def encode_pieces(docs: DataFrame, model: bytes, text_column: str = "text", id_column: str = "doc_id",
+                  with_decoded: bool = False) -> DataFrame:
     """``doc_id`` and the piece ``ids`` of each whole text, closed by the end id.
 
-    A null or empty text has the end id only.  Repeated rows are encoded each;
-    other columns are ignored.
+    ``with_decoded`` adds the ``decoded`` text of these ids, to check a round
+    trip in one pass.  A null or empty text has the end id only.  Repeated rows
+    are encoded each; other columns are ignored.
     """
     def encode(batches):
-        encoder = PieceEncoder(Vocabulary(model))
+        encoder = piece_encoder(model)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
                 ids = [encoder.encode(text) for text in part.column(1).to_pylist()]
                 ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
                 flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(ends), flat)],
+                out = pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(ends), flat)],
                                                  names=["doc_id", "ids"])
+                if with_decoded:
+                    texts = [encoder.decode(memoryview(x).cast("i")) for x in ids]
+                    out = out.append_column("decoded", pa.array(texts, pa.string()))
+                yield out
 
     return (docs.select(F.col(id_column).cast("long"), F.col(text_column))
-            .mapInArrow(encode, "doc_id long, ids array<int>"))
+            .mapInArrow(encode, "doc_id long, ids array<int>" + ", decoded string" * with_decoded))
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     """Add the ``decoded`` text to rows of ``doc_id`` and ``ids``; null ids decode to an empty text."""
     def decode(batches):
-        encoder = PieceEncoder(Vocabulary(model))
+        encoder = piece_encoder(model)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
@@ -213,7 +231,7 @@ def document_pieces(spark, base_dir: str) -> DataFrame:
     """Digests of the encoded and decoded texts of the ``documents`` table."""
     model = model_bytes("piece_bpe_32k.model")
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
-    return decode_pieces(encode_pieces(docs, model), model).select(
+    return encode_pieces(docs, model, with_decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

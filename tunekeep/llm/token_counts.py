@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunekeep.llm.word_tokens import WordEncoder, tokenizer_file
+from tunekeep.llm.word_tokens import tokenizer_file, word_encoder
 
 
 def length_histogram(docs: DataFrame, tokenizer: str, text_column: str = "text") -> DataFrame:
@@ -18,7 +18,7 @@ def length_histogram(docs: DataFrame, tokenizer: str, text_column: str = "text")
     ones too; a null or empty text has length 0.
     """
     def count(batches):
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         lengths = Counter()
         for batch in batches:
             for at in range(0, len(batch), 256):

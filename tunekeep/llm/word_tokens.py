@@ -1,4 +1,4 @@
-"""Token ids of whole texts, encoding each distinct word of a task once.
+"""Token ids of whole texts, encoding each distinct word once.
 
 Suits tokenizers of the ``tokenizers`` library that drop white space and never
 join text across it; ``WordEncoder`` checks this on creation and otherwise
@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import os
 from array import array
+from functools import lru_cache
 
-# Distinct words remembered by a task, and characters split into words at once.
-REMEMBERED = 600_000
+# Distinct words remembered by a Python process, and characters split into words at once.
+REMEMBERED = 1_200_000
 CHUNK = 1_000_000
 
 
@@ -73,3 +74,9 @@ class WordEncoder:
             else:
                 out[-1] += ids
         held.clear()
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of a tokenizer; later tasks of a Python process go on with the words it has learnt."""
+    return WordEncoder(definition)
