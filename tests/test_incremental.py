@@ -2,7 +2,7 @@
 
 import tempfile
 
-from tests.conftest import spark_rows
+from tests.conftest import DATA_ROOT, TABLES, spark_rows
 from tunekeep.plans import audits, migration, run
 from tunekeep.streaming import jobs
 
@@ -27,6 +27,19 @@ def test_daily_status_stream_equals_batch(spark, sf_dir):
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
 
 
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    for name in TABLES:
+        (spark.read.parquet(f"{DATA_ROOT}/sf0.001/{name}.parquet").repartition(3)
+         .write.parquet(f"{tmp_path}/{name}.parquet"))
+    folder, work = str(tmp_path), str(tmp_path / "work")
+    want = spark_rows(migration.pending_playlist_items(spark, folder))
+    got = jobs.pending_items_stream(spark, folder, work_dir=work, files_per_batch=2)
+    assert want and spark_rows(got) == want
+    status = audits.image_task_daily_status(spark, folder)
+    got = jobs.image_task_status_stream(spark, folder, files_per_batch=2)
+    assert spark_rows(got.select(*status.columns)) == spark_rows(status) != []
+
+
 def test_migration_run_restart_and_rerun(spark, sf_dir):
     out = tempfile.mkdtemp(prefix="migration-run-")
     first = spark_rows(run.migrate(spark, sf_dir, out, "r1"))

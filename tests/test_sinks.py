@@ -2,11 +2,11 @@
 
 import pytest
 
-from tunekeep.config import SINGLEPAGE
-from tunekeep.plans import curation, scripts
+from tunekeep.config import SINGLEPAGE, CurationParams
+from tunekeep.plans import curation, merges, scripts
 from tunekeep.sinks.files import (append_batch, read_batch, read_batches, write_report,
                                   write_script, write_snapshot)
-from tunekeep.sources.schemas import SHEET_ROWS
+from tunekeep.sources.schemas import CRAWLINGTASKS, SHEET_ROWS
 
 
 def test_report_fails_if_destination_exists(spark, sf_dir, tmp_path):
@@ -37,6 +37,24 @@ def test_batch_append_replaces_only_its_batch(spark, tmp_path):
     assert sorted(r.x for r in read_batches(spark, table, st).collect()) == [1, 2, 3]
     assert sorted(r.x for r in read_batches(spark, table, st, exclude_run="r1").collect()) == [3]
     assert sorted(r.x for r in read_batch(spark, table, st, "r1").collect()) == [1, 2]
+    # A rerun without rows leaves none of its earlier ones.
+    append_batch(spark.createDataFrame([], schema), table, "r1")
+    append_batch(spark.createDataFrame([(4,)], schema), table, "2021-03-15 10:00/a=b%")
+    assert sorted(r.x for r in read_batches(spark, table, st).collect()) == [3, 4]
+    assert [r.x for r in read_batch(spark, table, st, "2021-03-15 10:00/a=b%").collect()] == [4]
+
+
+def test_tasks_of_two_days_both_reach_the_queue(spark):
+    def tasks(artist):
+        # Made-up sheet with one missing image.
+        rows = [("singlepage", 0, list(SINGLEPAGE.columns)),
+                ("singlepage", 1, ["T1", "", "", artist, "missing", "https://img.example/1"])]
+        return curation.image_tasks(spark.createDataFrame(rows, SHEET_ROWS), SINGLEPAGE)
+
+    queue = merges.merge_tasks(tasks("A1"), spark.createDataFrame([], CRAWLINGTASKS))
+    later = merges.merge_tasks(tasks("A2"), queue)
+    assert sorted(r.object_id for r in later.collect()) == ["A1", "A2"]
+    assert merges.merge_tasks(tasks("A2"), later).count() == 2
 
 
 def test_wiki_script_order(spark, tmp_path):
@@ -65,8 +83,8 @@ def test_labelled_sheet_keeps_every_row(spark, sf_dir):
 def test_task_batch_rerun_adds_nothing(spark, sf_dir, tmp_path):
     from tunekeep.plans import deliveries
     out = str(tmp_path / "queue")
-    first = deliveries.delivered_task_batch(spark, sf_dir, out_dir=out).count()
-    again = deliveries.delivered_task_batch(spark, sf_dir, out_dir=out)
+    first = deliveries.delivered_task_batch(spark, sf_dir, out, CurationParams(run_id="monday")).count()
+    again = deliveries.delivered_task_batch(spark, sf_dir, out, CurationParams(run_id="monday"))
     assert again.count() == first
     assert again.groupBy("id").count().filter("count > 1").count() == 0
 

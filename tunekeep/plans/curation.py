@@ -77,14 +77,15 @@ def image_requests(sheet: DataFrame, layout: SheetLayout) -> DataFrame:
 
 def image_tasks(sheet_rows: DataFrame, layout: SheetLayout,
                 params: CurationParams | None = None) -> DataFrame:
-    """One crawl task per qualifying row, with an id stable for the run id."""
+    """One crawl task per qualifying row, with an id stable for the run id, row, artist and image."""
     p = _params(params)
     req = image_requests(sheet_frame(sheet_rows, layout), layout)
     detail = jsondoc.object_text({"url": F.col("image_url"), "object_type": F.lit("artist"),
                                   "when_exists": F.lit("replace"), "PIC": F.lit(p.task_owner)})
     return req.select(
         "row_pos",
-        ids.stable_id(p.run_id, f"image-task/{layout.sheet}", F.col("row_pos")).alias("id"),
+        ids.stable_id(p.run_id, f"image-task/{layout.sheet}", F.col("row_pos"),
+                      F.col("artist_uuid"), F.col("image_url")).alias("id"),
         F.lit(p.image_action_id).alias("action_id"),
         F.col("artist_uuid").alias("object_id"),
         F.lit(p.task_priority).cast("int").alias("priority"),

@@ -202,7 +202,7 @@ def _tasks(sheet: str) -> str:
     return f"""
   SELECT row_pos,
          upper(md5(concat_ws(chr(31), 'curation', 'image-task/{sheet}',
-                             CAST(row_pos AS VARCHAR)))) AS id,
+                             CAST(row_pos AS VARCHAR), artist_uuid, image_url))) AS id,
          '{_ACTION}' AS action_id, artist_uuid AS object_id, 99 AS priority,
          json_object('url', image_url, 'object_type', 'artist', 'when_exists', 'replace',
                      'PIC', 'catalog_team')::VARCHAR AS task_detail,

@@ -58,7 +58,11 @@ def delivered_task_batch(spark: SparkSession, base_dir: str, out_dir: str | None
     """The task queue after appending this run's image tasks as a batch, read back.
 
     Appending the same run again replaces its batch, so the queue is unchanged.
+    A queue in ``out_dir`` may hold other runs' batches, so ``params`` must then
+    name this run.
     """
+    if out_dir and params is None:
+        raise ValueError("appending to a queue needs params with a run id of its own")
     p = params or CurationParams()
     cat = Catalog(spark, base_dir)
     table = f"{_dest(spark, out_dir, 'task-queue')}/crawlingtasks"

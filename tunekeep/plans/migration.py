@@ -250,8 +250,9 @@ def backfill(pending: DataFrame, best_all: DataFrame, datasources: DataFrame,
              videos: DataFrame, params: MigrationParams | None = None) -> DataFrame:
     """One row per pending video with an unmatched URL: a new source or a flag."""
     p = _params(params)
-    vids = (pending.join(best_all.select("youtube_url"), "youtube_url", "left_anti")
-            .select("video_id", "youtube_url").distinct())
+    # One row per video first: a hot video or URL then meets the lookup once.
+    vids = (pending.select("video_id", "youtube_url").distinct()
+            .join(best_all.select("youtube_url"), "youtube_url", "left_anti"))
     migrated = (datasources.filter(F.col("old_video_id").isNotNull())
                 .select(F.col("old_video_id").alias("video_id")).distinct()
                 .withColumn("already_migrated", F.lit(True)))

@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -48,10 +49,8 @@ def write_script(statements: DataFrame, path: str, order: Sequence[str],
 
 
 def append_batch(df: DataFrame, table_dir: str, run_id: str) -> None:
-    """Write ``df`` as the batch of ``run_id``, replacing only that batch."""
-    (df.withColumn(BATCH_COLUMN, F.lit(run_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(table_dir))
+    """Write ``df`` as the batch of ``run_id``, replacing only that batch, also with no rows."""
+    df.write.mode("overwrite").parquet(f"{table_dir}/{BATCH_COLUMN}={quote(run_id, safe='')}")
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: StructType,

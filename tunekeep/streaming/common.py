@@ -19,12 +19,15 @@ from tunekeep.sources.schemas import TABLES
 
 def table_stream(spark: SparkSession, base_dir: str, name: str,
                  files_per_batch: int = 1) -> DataFrame:
-    """A catalog table's files as a stream, in file order."""
+    """A catalog table's files as a stream, in file order.
+
+    The pattern makes Spark list a table stored as one file and one stored as
+    a folder of part files alike.
+    """
     schema: StructType = TABLES[name]
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(base_dir))
+            .parquet(f"{base_dir}/{name}.parque[t]"))
 
 
 def run_append(df: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
