@@ -100,10 +100,12 @@ def test_insert_if_absent(spark):
 
 def test_fold_text(spark):
     # Made-up names for the test.
-    rows = [("Đêm Mưa",), ("ÉTÉ ",), ("straße",), (None,)]
+    rows = [("Đêm Mưa",), ("ÉTÉ ",), ("straße",), (None,), ("\uac00\uc694",),
+            ("\u1100\u1161\u110b\u116d",)]
     out = [r.f for r in spark.createDataFrame(rows, "t string").select(
         scoring.fold_text(F.col("t")).alias("f")).collect()]
-    assert out == ["đem mua", "ete ", "strasse", None]
+    assert out[:4] == ["đem mua", "ete ", "strasse", None]
+    assert out[4] == out[5]  # the same two Hangul syllables, composed and as letters
 
 
 def test_sql_literal_escapes_everything(spark):

@@ -1,11 +1,13 @@
 """Playlist migration on a hand-sized catalog (made-up ids and names)."""
 
 import datetime as dt
+import itertools
 import json
 
 from pyspark.sql import functions as F
 
 from tunekeep.plans import merges, migration as m
+from tunekeep.sources.schemas import TABLES
 
 P = "https://tube.example/watch?v="
 A, C, D, E = "A" * 11, "C" * 11, "D" * 11, "E" * 11
@@ -108,3 +110,33 @@ def test_owner_filter(spark, make_catalog):
     assert none_owner.count() == 0
     owner = m.pending_playlist_items(spark, base, MigrationParams(owner_ids=(1,)))
     assert owner.count() == 4
+
+
+def test_join_with_a_hot_video_is_split(spark, make_catalog, tmp_path):
+    """Half of all items hold one video; their join with the videos spans several tasks."""
+    base = catalog(make_catalog)
+    ids = ["".join(p) for p in itertools.product("abcdefgh", repeat=4)]
+    videos = [video(i, f"{x}vwxyzab") for i, x in enumerate(ids)]
+    items = [(1, i % len(ids) if i % 2 else 7, i, None, DAY) for i in range(40000)]
+    for name, rows in (("videos", videos), ("collection_video", items)):
+        (spark.createDataFrame(rows, TABLES[name]).repartition(8)
+         .write.mode("overwrite").parquet(f"{base}/{name}.parquet"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.files.openCostInBytes": "64m",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        links = m.playlist_links(spark, base)
+        assert links.count() > 0
+        links.collect()
+        plan = links._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    split = [line for line in plan.split("Initial Plan")[0].splitlines() if "skew=true" in line]
+    assert any("[video_id" in line for line in split), plan

@@ -1,13 +1,15 @@
 """Property tests: column logic against plain Python models, and invariants."""
 
 import os
+import sys
+import unicodedata
 
 import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tunekeep.functions import urls
+from tunekeep.functions import scoring, urls
 from tunekeep.operators.dedupe import asc_nulls_first, keep_first
 from tunekeep.plans import migration
 
@@ -81,7 +83,8 @@ def test_partitioning_changes_no_result(spark, sf_dir):
     assert three == seventeen
 
 
-items = st.lists(st.tuples(st.sampled_from("pq"), st.sampled_from("uvw"), st.integers(1, 4),
+video_urls = st.fixed_dictionaries({v: st.sampled_from("uvw") for v in range(1, 5)})
+items = st.lists(st.tuples(st.sampled_from("pq"), st.integers(1, 4),
                            st.one_of(st.none(), st.integers(0, 2)),
                            st.one_of(st.none(), st.sampled_from(["x", "y"]))),
                  min_size=1, max_size=40)
@@ -90,7 +93,7 @@ migrated = st.lists(st.tuples(st.sampled_from(["D1", "D2", "D3"]), st.integers(1
                     max_size=6)
 
 
-def model_links(rows, best, sources):
+def model_links(rows, urls, best, sources):
     """Attach every item's source first, then keep each pair's first item.
 
     The order puts NULL ranks first, as Spark sorts them, and breaks ties on
@@ -108,19 +111,39 @@ def model_links(rows, best, sources):
                 src is not None, src or "")
 
     pairs = {}
-    for c, u, v, r, e in rows:
+    for c, v, r, e in rows:
+        u = urls[v]
         pairs.setdefault((c, u), []).append((c, u, v, r, e, source_of(u, v)))
     return sorted(((*min(group, key=key), group[0][1] in best, len(group))
                    for group in pairs.values()), key=str)
 
 
 @settings(max_examples=20, deadline=None)
-@given(items, best_urls, migrated)
-def test_resolved_links_match_attach_then_pick(spark, rows, best, sources):
+@given(items, video_urls, best_urls, migrated)
+def test_resolved_links_match_attach_then_pick(spark, rows, urls, best, sources):
     # Made-up playlists, URLs, videos and source ids.
-    pending = spark.createDataFrame(
-        rows, "collection_uuid string, youtube_url string, video_id bigint, rank int, ext string")
+    media = spark.createDataFrame(list(urls.items()), "video_id bigint, youtube_url string")
     best_df = spark.createDataFrame(list(best.items()), "youtube_url string, datasource_id string")
     ds = spark.createDataFrame(sources, "id string, old_video_id bigint")
-    got = migration.resolved_links(pending, best_df, ds, count_items=True)
-    assert sorted((tuple(r) for r in got.collect()), key=str) == model_links(rows, best, sources)
+    items_df = spark.createDataFrame(
+        rows, "collection_uuid string, video_id bigint, rank int, ext string")
+    pending = items_df.join(migration.with_sources(media, best_df, ds), "video_id")
+    got = migration.resolved_links(pending, count_items=True).select(
+        "collection_uuid", "youtube_url", "video_id", "rank", "ext", "datasource_id", "via_best",
+        "n_items")
+    assert sorted((tuple(r) for r in got.collect()), key=str) == model_links(rows, urls, best, sources)
+
+
+def folded(text):
+    kept = "".join(c for c in unicodedata.normalize("NFD", text)
+                   if not unicodedata.category(c).startswith("M"))
+    return kept.casefold()
+
+
+def test_fold_text_of_every_character(spark):
+    characters = [chr(c) for c in range(1, sys.maxunicode + 1)
+                  if unicodedata.category(chr(c)) not in ("Cn", "Co", "Cs")]
+    texts = ["".join(characters[i:i + 500]) for i in range(0, len(characters), 500)]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", scoring.fold_text("t").alias("f")).collect()
+    assert [r.t for r in got if r.f != folded(r.t)] == []

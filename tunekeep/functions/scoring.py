@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -30,34 +31,53 @@ def _strip_marks(text: str) -> str:
     return "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
 
 
+# Hangul syllables decompose by arithmetic: 21 vowels times 28 endings for each
+# leading consonant (The Unicode Standard, section 3.12).
+HANGUL_FIRST, HANGUL_LAST = 0xAC00, 0xD7A3
+LEADS = "".join(map(chr, range(0x1100, 0x1113)))
+VOWELS = "".join(map(chr, range(0x1161, 0x1176)))
+ENDINGS = "".join(map(chr, range(0x11A8, 0x11C3)))
+
+
 @functools.cache
 def _fold_rules() -> tuple[str, str, tuple[tuple[str, str], ...]]:
-    """Per-character folds of the Basic Multilingual Plane, from the Unicode database.
+    """The fold of every character but Hangul syllables, from the Unicode database.
 
     Each character folds to its canonical decomposition without combining
     marks, case-folded.  Returns the characters that fold to one other
-    character, their folds, then the combining marks (folded to nothing), and
-    separately the few characters that fold to several (such as 'ß' to 'ss').
+    character and then those folded to nothing (combining marks), the folds of
+    the former, and separately the few characters that fold to several (such as
+    'ß' to 'ss').
     """
     sources, targets, marks, expansions = [], [], [], []
-    for code in range(0x80, 0x10000):
-        if 0xD800 <= code <= 0xDFFF:
-            continue
-        ch = chr(code)
-        if unicodedata.category(ch).startswith("M"):
-            marks.append(ch)
+    for ch in map(chr, range(sys.maxunicode + 1)):
+        if unicodedata.category(ch) in ("Cn", "Co", "Cs") or HANGUL_FIRST <= ord(ch) <= HANGUL_LAST:
             continue
         folded = _strip_marks(ch).casefold()
-        if folded == ch:
-            continue
-        if len(folded) == 1:
+        if not folded:
+            marks.append(ch)
+        elif len(folded) > 1:
+            expansions.append((ch, folded))
+        elif folded != ch:
             sources.append(ch)
             targets.append(folded)
-        elif folded != _strip_marks(ch).lower():
-            expansions.append((ch, folded))
     return "".join(sources + marks), "".join(targets), tuple(expansions)
 
 
+def _letters_of_syllables(text: Column) -> Column:
+    """``text`` with every Hangul syllable replaced by its letters."""
+    def letters(ch: Column) -> Column:
+        nth = F.ascii(ch) - HANGUL_FIRST
+        parts = F.concat(F.substring(F.lit(LEADS), F.floor(nth / 588).cast("int") + 1, 1),
+                         F.substring(F.lit(VOWELS), F.floor(nth % 588 / 28).cast("int") + 1, 1),
+                         F.when(nth % 28 > 0, F.substring(F.lit(ENDINGS), nth % 28, 1)).otherwise(""))
+        return F.when(nth.between(0, HANGUL_LAST - HANGUL_FIRST), parts).otherwise(ch)
+
+    syllable = f"[{chr(HANGUL_FIRST)}-{chr(HANGUL_LAST)}]"
+    return (F.when(text.rlike(syllable), F.array_join(F.transform(F.split(text, ""), letters), ""))
+            .otherwise(text))
+
+
 def fold_text(text: Column | str) -> Column:
     """Case- and accent-insensitive match key.
 
@@ -65,10 +85,10 @@ def fold_text(text: Column | str) -> Column:
     Letters without a decomposition (such as 'đ') keep their identity and
     white space is kept, so a trailing blank still separates two names.  One
     ``translate`` over a table derived from the Unicode database, so the key
-    is computed in generated JVM code.
+    is computed inside the JVM.
     """
     sources, targets, expansions = _fold_rules()
     out = F.translate(F.col(text) if isinstance(text, str) else text, sources, targets)
     for ch, folded in expansions:
         out = F.replace(out, F.lit(ch), F.lit(folded))
-    return F.lower(out)
+    return _letters_of_syllables(out)

@@ -7,8 +7,9 @@ Flow (each step a lazy DataFrame; Spark reuses the shared shuffles):
 2. ``best_sources``: per pending URL the valid source with a valid, released
    track, ranked by play count, then format priority, then id.
 3. ``unmatched``: pending URLs without a best source.
-4. ``links_migrated`` / ``links_best``: one link per (playlist, URL) through
-   sources migrated from the item's video, or through the best source.
+4. ``with_sources`` gives every video the source its items link through: the
+   best source of its URL, or else one migrated from the video;
+   ``resolved_links`` keeps one link per pending (playlist, URL).
 5. ``backfill``: a new datasource for every never-migrated video whose URL is
    unmatched, so the next link pass resolves every item.
 
@@ -46,10 +47,21 @@ def video_urls(videos: DataFrame, prefix: str) -> DataFrame:
                          urls.youtube_id_from_url(url).alias("youtube_id"))
 
 
-def pending_items(collections: DataFrame, collection_video: DataFrame, videos: DataFrame,
+def watch_media(videos: DataFrame, params: MigrationParams | None = None) -> DataFrame:
+    """Valid videos that have a watch URL."""
+    url = urls.watch_url_from_filename(F.col("filename"), _params(params).watch_url_prefix)
+    return (videos.filter(F.col("valid") == 1)
+            .select(F.col("id").alias("video_id"), url.alias("youtube_url"))
+            .filter(F.col("youtube_url").isNotNull()))
+
+
+def pending_items(collections: DataFrame, collection_video: DataFrame, media: DataFrame,
                   collection_datasource: DataFrame, params: MigrationParams | None = None
                   ) -> DataFrame:
-    """Pending legacy items, with the owner id carried for summaries."""
+    """Pending legacy items of ``media``, with the owner id carried for summaries.
+
+    Further columns of ``media``, such as the source of each video, are kept.
+    """
     p = _params(params)
     cutoff = F.lit(p.cutoff).cast("timestamp_ntz")
     playlists = collections.filter(F.col("valid") == 1)
@@ -61,11 +73,6 @@ def pending_items(collections: DataFrame, collection_video: DataFrame, videos: D
         playlists = playlists.filter(keep)
     playlists = playlists.select(F.col("id").alias("collection_id"),
                                  F.col("uuid").alias("collection_uuid"), "user_id")
-    media = (videos.filter(F.col("valid") == 1)
-             .select(F.col("id").alias("video_id"),
-                     urls.watch_url_from_filename(F.col("filename"), p.watch_url_prefix)
-                     .alias("youtube_url"))
-             .filter(F.col("youtube_url").isNotNull()))
     items = (collection_video.filter(F.col("created_at") > cutoff)
              .select("collection_id", "video_id", "rank", "ext"))
     linked = (collection_datasource.filter(F.col("datasource_id").isNotNull())
@@ -73,7 +80,8 @@ def pending_items(collections: DataFrame, collection_video: DataFrame, videos: D
                       F.col("source_uri").alias("youtube_url")))
     joined = items.join(media, "video_id").join(playlists, "collection_id")
     return (joined.join(linked, ["collection_uuid", "youtube_url"], "left_anti")
-            .select(*PENDING_COLUMNS, "user_id"))
+            .select(*PENDING_COLUMNS, "user_id",
+                    *[c for c in media.columns if c not in PENDING_COLUMNS]))
 
 
 # ---------------------------------------------------------------- step 2
@@ -187,42 +195,48 @@ def migrated_sources(datasources: DataFrame) -> DataFrame:
             .select(F.col("old_video_id").alias("video_id"), F.col("id").alias("datasource_id")))
 
 
-def resolved_links(pending: DataFrame, best_all: DataFrame, datasources: DataFrame,
-                   count_items: bool = False) -> DataFrame:
-    """One link per pending (playlist, URL) in a single pass over the items.
-
-    The first item per pair under (rank, video_id, ext) is kept, then its
-    source attached: the URL's best source when it has one, otherwise the
-    smallest source migrated from the kept item's video (NULL when none).
-    Choosing before attaching is exact: a pair's items share the URL, and the
-    migrated source depends on the video alone, so items left tied by that
-    order resolve alike.  Keeping first on the pair reuses the partitioning of
-    the pending items' anti-join on the same key, and both lookups then see
-    one row per pair.  Sources are reduced to one per video first, so the
-    lookup cannot fan out.  ``via_best`` tells the branch; ``count_items``
-    adds ``n_items``, the pair's pending rows.
-    """
-    keys = ["collection_uuid", "youtube_url"]
-    extra = {"n_items": F.count(F.lit(1))} if count_items else None
-    pairs = keep_first(pending, keys, _item_order(), extra)
-    best = best_all.select("youtube_url", F.col("datasource_id").alias("_best"))
-    mig = (migrated_sources(datasources).groupBy(F.col("video_id").alias("_vid"))
-           .agg(F.min("datasource_id").alias("_mig")))
-    with_best = pairs.join(best, "youtube_url", "left")
-    joined = with_best.join(mig, (with_best.video_id == mig._vid) & with_best._best.isNull(),
-                            "left")
-    return joined.select(*keys, *[c for c in pending.columns if c not in keys],
-                         F.coalesce(F.col("_best"), F.col("_mig")).alias("datasource_id"),
-                         F.col("_best").isNotNull().alias("via_best"),
-                         *(extra or {}).keys())
-
-
-def links_migrated(pending: DataFrame, best_all: DataFrame, datasources: DataFrame) -> DataFrame:
-    return resolved_links(pending, best_all, datasources).filter(~F.col("via_best"))
+def with_sources(media: DataFrame, best_all: DataFrame, datasources: DataFrame,
+                 backfill_run: str | None = None) -> DataFrame:
+    """``media`` with the source that items of each video link through.
 
+    ``datasource_id`` is the URL's best source when it has one (``via_best``),
+    otherwise the smallest source migrated from the video, otherwise NULL or,
+    with ``backfill_run``, the source that this run's backfill adds for it.
 
-def links_best(pending: DataFrame, best_all: DataFrame, datasources: DataFrame) -> DataFrame:
-    return resolved_links(pending, best_all, datasources).filter(F.col("via_best"))
+    The source depends on the video alone, so it is looked up here, once per
+    video, and playlist items need no lookup of their own.  The join on the
+    URL comes last: media are then shuffled again for the join with the items,
+    which adaptive execution can split on a hot video.
+    """
+    migrated = (migrated_sources(datasources).groupBy("video_id")
+                .agg(F.min("datasource_id").alias("_migrated"))
+                .withColumn("_has_migrated", F.lit(True)))
+    best = best_all.select("youtube_url", F.col("datasource_id").alias("_best"),
+                           F.lit(True).alias("_has_best"))
+    source = F.coalesce("_best", "_migrated")
+    if backfill_run is not None:
+        absent = F.col("_has_migrated").isNull() & F.col("_has_best").isNull()
+        source = F.when(absent, backfill_id(backfill_run)).otherwise(source)
+    return (media.join(migrated, "video_id", "left").join(best, "youtube_url", "left")
+            .select(*media.columns, source.alias("datasource_id"),
+                    F.col("_best").isNotNull().alias("via_best")))
+
+
+def with_best_sources(media: DataFrame, best_all: DataFrame) -> DataFrame:
+    """The ``media`` whose URL has a best source, with that source."""
+    best = best_all.filter(F.col("datasource_id").isNotNull())
+    return (media.join(best.select("youtube_url", "datasource_id"), "youtube_url")
+            .select(*media.columns, "datasource_id", F.lit(True).alias("via_best")))
+
+
+def resolved_links(sourced: DataFrame, count_items: bool = False) -> DataFrame:
+    """One link per (playlist, URL) of the pending items ``sourced``.
+
+    The first item under (rank, video_id, ext) gives the link, with its
+    video's source.  ``count_items`` adds ``n_items``, the pair's pending rows.
+    """
+    extra = {"n_items": F.count(F.lit(1))} if count_items else None
+    return keep_first(sourced, ["collection_uuid", "youtube_url"], _item_order(), extra)
 
 
 def final_links(resolved: DataFrame) -> DataFrame:
@@ -239,6 +253,11 @@ def final_links(resolved: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- step 5
 
+def backfill_id(run_id: str) -> Column:
+    """Id of the source that a run's backfill adds for a video."""
+    return ids.stable_id(run_id, "datasource", F.col("video_id"))
+
+
 BACKFILL_COLUMNS = ["id", "track_id", "valid", "updated_at", "created_at", "format_id",
                     "source_name", "source_uri", "data_verified", "data_verified_at",
                     "is_video", "artist_name", "cdn", "file_name", "duration_ms",
@@ -270,7 +289,7 @@ def backfill(pending: DataFrame, best_all: DataFrame, datasources: DataFrame,
                                 f"{p.info_key_prefix}_artist": F.col("artist")})
     ext = jsondoc.insert_if_absent(F.col("ext"), "Title", jsondoc.variant_text(F.col("title")))
     cols = {
-        "id": ids.stable_id(p.run_id, "datasource", F.col("video_id")),
+        "id": backfill_id(p.run_id),
         "track_id": F.lit(""),
         "valid": F.lit(1),
         "updated_at": F.lit(None),
@@ -314,42 +333,54 @@ class MigrationPlan:
                  datasources: DataFrame | None = None,
                  collection_datasource: DataFrame | None = None,
                  materialize=None):
-        """``materialize`` (e.g. ``DataFrame.checkpoint``) is applied to the
-        pending items and best sources, which every later step reads."""
-        keep = materialize or (lambda df: df)
+        """``materialize`` (e.g. ``DataFrame.checkpoint``) is for a run that also
+        writes its backfill: it is applied to the best sources and the pending
+        items, which every later step reads, and links may use the new sources."""
         self.p = _params(params)
         self.cat = cat
         self.datasources = datasources if datasources is not None else cat.datasources
         self.collection_datasource = (collection_datasource if collection_datasource is not None
                                       else cat.collection_datasource)
-        self.pending = keep(pending_items(cat.collections, cat.collection_video, cat.videos,
-                                          self.collection_datasource, self.p))
-        self.best_all = keep(best_sources_all(self.datasources, cat.tracks, cat.releases,
-                                              cat.trackcountlog, self.p))
+        self.media = watch_media(cat.videos, self.p)
+        self.best_all = best_sources_all(self.datasources, cat.tracks, cat.releases,
+                                         cat.trackcountlog, self.p)
+        if materialize:
+            self.best_all = materialize(self.best_all)
+            self.sourced = materialize(self.items(with_sources(
+                self.media, self.best_all, self.datasources, self.p.run_id)))
+            self.pending = self.sourced.drop("datasource_id", "via_best")
+        else:
+            self.sourced = self.items(with_sources(self.media, self.best_all, self.datasources))
+            self.pending = self.items(self.media)
         self.best = self.best_all.join(pending_urls(self.pending), "youtube_url", "left_semi")
         self.unmatched = unmatched(self.pending, self.best_all)
 
+    def items(self, media: DataFrame) -> DataFrame:
+        """Pending items of ``media``."""
+        return pending_items(self.cat.collections, self.cat.collection_video, media,
+                             self.collection_datasource, self.p)
+
     def ranked(self) -> DataFrame:
         return ranked_candidates(self.pending, self.datasources, self.cat.tracks,
                                  self.cat.releases, self.cat.trackcountlog, self.p)
 
-    def resolved(self, datasources: DataFrame | None = None,
-                 count_items: bool = False) -> DataFrame:
-        return resolved_links(self.pending, self.best_all,
-                              datasources if datasources is not None else self.datasources,
-                              count_items)
+    def resolved(self, count_items: bool = False) -> DataFrame:
+        return resolved_links(self.sourced, count_items)
 
-    def links_migrated(self, datasources: DataFrame | None = None) -> DataFrame:
-        return self.resolved(datasources).filter(~F.col("via_best"))
+    def links_migrated(self) -> DataFrame:
+        """Links of the URLs without a best source."""
+        media = with_sources(self.media, self.best_all, self.datasources)
+        return resolved_links(self.items(media.filter(~F.col("via_best"))))
 
     def links_best(self) -> DataFrame:
-        return self.resolved().filter(F.col("via_best"))
+        """Links of the URLs with a best source."""
+        return resolved_links(self.items(with_best_sources(self.media, self.best_all)))
 
     def backfill(self) -> DataFrame:
         return backfill(self.pending, self.best_all, self.datasources, self.cat.videos, self.p)
 
-    def links(self, datasources: DataFrame | None = None) -> DataFrame:
-        return final_links(self.resolved(datasources))
+    def links(self) -> DataFrame:
+        return final_links(self.resolved())
 
 
 # ---------------------------------------------------------------- queries

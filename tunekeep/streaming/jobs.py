@@ -3,9 +3,8 @@
 * ``pending_items_stream``: legacy playlist items stream in; stream-static
   joins and an anti-join against the link table emit pending items as they
   arrive.  Append-only, so the file sink gives exactly-once output.
-* ``playlist_links_stream``: each pending item is mapped to its link
-  candidate (best source or migrated source, decided per URL from the static
-  catalog); a keyed min aggregate keeps the first item per (playlist, URL) and
+* ``playlist_links_stream``: each pending item carries the source of its video
+  (best or migrated, resolved once per run from the static catalog); a keyed min aggregate keeps the first item per (playlist, URL) and
   emits updates when a later item sorts first.
 * ``image_task_status_stream``: crawl tasks stream in; per (day, status,
   object) counts are maintained, and the daily view sums them.
@@ -36,11 +35,14 @@ FILES_PER_BATCH = 16
 
 def pending_stream(spark: SparkSession, base_dir: str,
                    params: MigrationParams | None = None,
-                   files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+                   files_per_batch: int = FILES_PER_BATCH,
+                   media: DataFrame | None = None) -> DataFrame:
+    """Pending items of ``media`` (every video with a watch URL for None), as they arrive."""
     cat = Catalog(spark, base_dir)
     items = table_stream(spark, base_dir, "collection_video", files_per_batch)
-    return mig.pending_items(cat.collections, items, cat.videos, cat.collection_datasource,
-                             params)
+    return mig.pending_items(cat.collections, items,
+                             media if media is not None else mig.watch_media(cat.videos, params),
+                             cat.collection_datasource, params)
 
 
 def pending_items_stream(spark: SparkSession, base_dir: str,
@@ -60,23 +62,18 @@ def pending_items_stream(spark: SparkSession, base_dir: str,
     return spark.read.schema(schema).parquet(out)
 
 
-def link_candidates(spark: SparkSession, base_dir: str, pending: DataFrame,
-                    params: MigrationParams | None = None) -> DataFrame:
-    """Each pending item with the source it would link to (NULL if none).
+def sourced_media(spark: SparkSession, base_dir: str, params: MigrationParams | None,
+                  path: str) -> DataFrame:
+    """Every video with the source it links through, computed once and written to ``path``.
 
-    Whether a URL has a best source depends only on the static catalog, so
-    the decision is made per URL before the stream's aggregate.
+    It depends on the static catalog alone, so micro-batches read this table
+    instead of ranking all sources again.
     """
     cat = Catalog(spark, base_dir)
-    best = mig.best_sources_all(cat.datasources, cat.tracks, cat.releases, cat.trackcountlog,
-                                params).withColumnRenamed("datasource_id", "_best")
-    migrated = (mig.migrated_sources(cat.datasources).groupBy("video_id")
-                .agg(F.min("datasource_id").alias("_mig")))
-    rows = pending.join(best, "youtube_url", "left").join(migrated, "video_id", "left")
-    # A URL with a best source links through it; otherwise through migrated sources.
-    ds = F.when(F.col("_best").isNotNull(), F.col("_best")).otherwise(F.col("_mig"))
-    return rows.select("collection_uuid", "youtube_url", "video_id", "rank", "ext",
-                       ds.alias("datasource_id"))
+    best = mig.best_sources_all(cat.datasources, cat.tracks, cat.releases, cat.trackcountlog, params)
+    media = mig.with_sources(mig.watch_media(cat.videos, params), best, cat.datasources)
+    media.write.parquet(path)
+    return spark.read.schema(media.schema).parquet(path)
 
 
 def playlist_links_stream(spark: SparkSession, base_dir: str,
@@ -85,8 +82,8 @@ def playlist_links_stream(spark: SparkSession, base_dir: str,
                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Final playlist links maintained from a stream of legacy items."""
     work = work_dir or fresh_work_dir(spark, "playlist-links-stream")
-    items = pending_stream(spark, base_dir, params, files_per_batch)
-    cands = link_candidates(spark, base_dir, items, params)
+    media = sourced_media(spark, base_dir, params, fresh_work_dir(spark, "sourced-media"))
+    cands = pending_stream(spark, base_dir, params, files_per_batch, media)
     first = F.min(F.struct(F.col("rank"), F.col("video_id"), F.col("ext").isNotNull(),
                            F.col("ext"), F.col("datasource_id").isNotNull(),
                            F.col("datasource_id"))).alias("_first")
