@@ -126,17 +126,15 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: st
                 units /= np.abs(units).max(axis=1, keepdims=True)
                 units /= np.linalg.norm(units, axis=1, keepdims=True)
                 marks = pa.array([x.tobytes() for x in sketches(units)], pa.binary())
-                for table in range(TABLES):
-                    keys = cells(units, table)
-                    for turn in range(PROBES + 1):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(keys[:, turn]), pa.array(ids[rows]),
-                             pa.array(np.full(len(rows), turn == 0)), marks],
-                            names=["cell", "id", "own", "sketch"])
+                keys = np.concatenate([cells(units, table) for table in range(TABLES)], axis=1)
+                ends = np.arange(len(rows) + 1, dtype=np.int32) * keys.shape[1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[rows]), marks, pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel()))],
+                    names=["id", "sketch", "cells"])
 
     def meet(batches):
         for table in whole_groups(batches, "task"):
-            own, block = table.column("own").to_numpy(), table.column("block").to_numpy()
+            own = table.column("own").to_numpy()
             if len(own) < 2 or not own.any():
                 continue
             bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(own), -1)
@@ -158,9 +156,12 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: st
                 yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])],
                                                  names=["a", "b"])
 
-    placed = distinct.mapInArrow(place, "cell long, id long, own boolean, sketch binary")
-    dealt = (in_block_pairs(staged(placed.withColumn("one", F.lit(1)), "cells"), "cell", "id", "one", CELL_ROWS)
-             .select(F.xxhash64("cell", "low", "high").alias("task"), "block", "id", "own", "sketch"))
+    # Written with one row for each vector; each table's first cell is the vector's own.
+    placed = (staged(distinct.mapInArrow(place, "id long, sketch binary, cells array<long>"), "cells")
+              .select("id", "sketch", F.posexplode("cells").alias("turn", "cell"), F.lit(1).alias("one")))
+    dealt = (in_block_pairs(placed, "cell", "id", "one", CELL_ROWS)
+             .select(F.xxhash64("cell", "low", "high").alias("task"), "id",
+                     (F.col("turn") % (PROBES + 1) == 0).alias("own"), "sketch"))
     candidates = dealt.repartition("task").sortWithinPartitions("task").mapInArrow(meet, "a long, b long")
     clusters = connected_components(candidates.distinct())
 

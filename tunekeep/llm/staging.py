@@ -29,9 +29,13 @@ def in_block_pairs(rows: DataFrame, group: str, row_id: str, weight: str, limit:
     A group is cut into blocks of about ``limit`` total ``weight``; each pair of
     blocks, and each block with itself, is one task.  Adds ``block`` (the row's
     own), ``low`` and ``high`` (the task's blocks).
+
+    The list of groups that need several blocks is written first: Spark then
+    knows its size, and while that is small it does not shuffle ``rows`` to look
+    the groups up.
     """
-    large = (rows.groupBy(group).agg(F.ceil(F.sum(weight) / F.lit(limit)).cast("int").alias("blocks"))
-             .filter("blocks > 1"))
+    large = staged(rows.groupBy(group).agg(F.ceil(F.sum(weight) / F.lit(limit)).cast("int").alias("blocks"))
+                   .filter("blocks > 1"), "large-groups")
     return (rows.join(large, group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
             .withColumn("block", F.pmod(F.xxhash64(row_id), "blocks").cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
