@@ -1,9 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 
 from tunekeep.llm.nearest import nearest_neighbours
-from tunekeep.llm.similar_vectors import nearest_e8, similar_vectors
+from tunekeep.llm.similar_vectors import near_roots, nearest_e8, similar_vectors
+from tunekeep.llm.staging import whole_groups
 
 SCHEMA = "vec_id long, embedding array<float>, id int, part string"
 ODD = [None, [], [0.0] * 24, [math.nan] + [1.0] * 23, [math.inf] + [1.0] * 23, [None] + [1.0] * 23]
@@ -75,3 +77,19 @@ def test_recall_of_the_index(spark):
     got = {(r.query_id, r.vec_id) for r in nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0")).collect()}
     assert len(got) == len(want)
     assert len(got & want) >= 0.9 * len(want)
+
+
+def test_near_roots_join_rows_of_one_group_only():
+    groups = np.array([1, 2, 2, 2, 2, 3, 3])
+    ids = np.array([1, 2, 3, 4, 5, 6, 6])
+    own = np.array([True, True, False, False, True, True, False])
+    bits = np.array([0, 0, 0, 1, 255, 0, 0], np.uint64)[:, None]
+    # Row 3 meets row 1; the last row of group 2 differs in more bits; group 3 holds one id twice.
+    assert near_roots(groups, ids, own, bits, 1).tolist() == [0, 1, 1, 1, 4, 5, 6]
+
+
+def test_whole_groups_span_batches():
+    batches = [pa.record_batch({"k": pa.array(k, pa.int64())}) for k in ([1, 1], [1, 2, 3], [], [3], [4], [4, 5])]
+    got = [t.column("k").to_pylist() for t in whole_groups(batches, "k")]
+    assert sum(got, []) == [1, 1, 1, 2, 3, 3, 4, 4, 5]
+    assert all(not set(x) & set(y) for x, y in zip(got, got[1:]))

@@ -88,6 +88,41 @@ def joined_roots(pairs: np.ndarray) -> np.ndarray:
     return root
 
 
+def near_roots(groups: np.ndarray, ids: np.ndarray, own: np.ndarray, bits: np.ndarray,
+               most_bits: float) -> np.ndarray:
+    """For each row, a row that it reaches through near sketches within its group; one for all it reaches.
+
+    Rows are sorted by group.  Every row is compared with the next one of its
+    group, then with the one after that, and so on, for all groups at once.
+    Pairs already joined are not compared again, nor are two probes (``own``
+    false) or two rows of one id.
+    """
+    size = len(groups)
+    cuts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
+    end = np.repeat(np.append(cuts[1:], size), np.diff(np.append(cuts, size)))
+    root = np.arange(size)
+
+    def top(row):
+        while root[row] != row:
+            row = root[row]
+        return row
+
+    rows, step = np.arange(size), 1
+    while len(rows := rows[rows + step < end[rows]]):
+        low, high = rows, rows + step
+        open_pairs = (own[low] | own[high]) & (ids[low] != ids[high]) & (root[low] != root[high])
+        low, high = low[open_pairs], high[open_pairs]
+        near = np.bitwise_count(bits[low] ^ bits[high]).sum(axis=1) <= most_bits
+        if near.any():
+            for x, y in zip(low[near], high[near]):
+                x, y = top(x), top(y)
+                root[max(x, y)] = min(x, y)
+            while (root != root[root]).any():
+                root = root[root]
+        step += 1
+    return root
+
+
 def matrix(column: pa.ChunkedArray) -> np.ndarray:
     flat = column.combine_chunks()
     return flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(flat), -1)
@@ -134,27 +169,12 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: st
 
     def meet(batches):
         for table in whole_groups(batches, "task"):
-            own = table.column("own").to_numpy()
-            if len(own) < 2 or not own.any():
-                continue
+            own, ids = table.column("own").to_numpy(), table.column("id").to_numpy()
             bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(own), -1)
-            ids = table.column("id").to_numpy()
-            stored = np.flatnonzero(own)
-            found = []
-            for row in range(len(own)):
-                differ = np.bitwise_count(bits[stored] ^ bits[row]).sum(axis=1)
-                near = stored[(differ <= most_bits) & (ids[stored] != ids[row])]
-                if len(near):
-                    found.append((row, near))
-            if found:
-                root = np.arange(len(own))
-                for row, near in found:
-                    joined = np.unique(root[np.append(near, row)])
-                    if len(joined) > 1:
-                        root[np.isin(root, joined)] = joined[0]
-                linked = root != np.arange(len(own))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])],
-                                                 names=["a", "b"])
+            root = near_roots(table.column("task").to_numpy(), ids, own, bits, most_bits)
+            linked = root != np.arange(len(root))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])],
+                                             names=["a", "b"])
 
     # Written with one row for each vector; each table's first cell is the vector's own.
     placed = (staged(distinct.mapInArrow(place, "id long, sketch binary, cells array<long>"), "cells")

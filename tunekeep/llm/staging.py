@@ -45,21 +45,18 @@ def in_block_pairs(rows: DataFrame, group: str, row_id: str, weight: str, limit:
 
 
 def whole_groups(batches, key: str):
-    """Tables of equal ``key`` from the batches of a partition that is sorted by it."""
-    waiting = []
+    """Tables of one or more whole groups from the batches of a partition that is sorted by ``key``."""
+    waiting, last = [], None
     for batch in batches:
         keys = batch.column(key).to_numpy()
         if not len(keys):
             continue
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-        if waiting and waiting[-1].column(key)[-1].as_py() != keys[0]:
-            yield pa.Table.from_batches(waiting)
+        changes = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        cut = int(changes[-1]) if len(changes) else 0
+        if cut or (waiting and last != keys[0]):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
             waiting = []
-        for low, high in zip(cuts[:-1], cuts[1:]):
-            if high == len(keys):
-                waiting.append(batch.slice(low))
-            else:
-                yield pa.Table.from_batches([*waiting, batch.slice(low, high - low)])
-                waiting = []
+        waiting.append(batch.slice(cut))
+        last = keys[-1]
     if waiting:
         yield pa.Table.from_batches(waiting)
