@@ -1,6 +1,7 @@
 import os
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.conftest import DATA_ROOT
@@ -63,3 +64,19 @@ def test_evidence_beside_the_text(spark):
     assert (got[1000].language, got[1001].language) == ("no", "es")
     assert got[1002].language is None and got[1003].language is None and got[None].language == "es"
     assert identify_languages(texts.limit(0)).count() == 0
+
+
+def test_rare_languages(spark):
+    """Made-up texts: 70 small languages beside a dominant one, and one declared by two texts only."""
+    draw = random.Random(6)
+
+    def text(first):
+        return " ".join("".join(chr(first + draw.randrange(12)) for _ in range(4)) for _ in range(30))
+
+    rows = [(k, text(0x61), "en") for k in range(120_000)]
+    rows += [(200_000 + k, text(0x1000 + 64 * (k % 70)), f"q{k % 70:02}") for k in range(7_000)]
+    rows += [(300_000 + k, text(0xAC00), "zz") for k in range(2)] + [(300_002, "12 34", "zz")]
+    texts = spark.createDataFrame(pd.DataFrame(rows, columns=["id", "text", "declared"])).selectExpr(
+        "*", "cast(null as string) host", "cast(null as string) suffix")
+    got = {r.id: r.language for r in identify_languages(texts).filter("id >= 200000").collect()}
+    assert got == {k: lang if k != 300_002 else None for k, _, lang in rows if k >= 200_000}
