@@ -100,3 +100,14 @@ def test_pieces_joined_at_random_equal_the_library():
     pieces = sorted(encoder.vocabulary.ids)
     texts = ["".join(draw.choices(pieces, k=draw.randint(1, 6))).replace("▁", " ") for _ in range(5000)]
     assert [np.frombuffer(encoder.encode(text), np.int32).tolist() for text in texts] == library.encode(texts, add_eos=True)
+
+
+def test_pieces_of_long_texts_with_runs_of_blanks():
+    from sentencepiece import SentencePieceProcessor
+
+    model = model_bytes("piece_bpe_32k.model")
+    library, encoder = SentencePieceProcessor(model_proto=model), PieceEncoder(Vocabulary(model))
+    for run in (" " * 9, "\u2581 " * 3, " \u2581  "):
+        for before in (999_990, 999_996, 1_000_000):
+            text = "word " * (before // 5) + "x" * (before % 5) + run + "y  z " * 300_000
+            assert np.frombuffer(encoder.encode(text), np.int32).tolist() == library.encode(text, add_eos=True)

@@ -23,11 +23,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def pieces_of(text: str, limit: int = CHUNK):
-    """Cut a text at blanks into parts of about ``limit`` characters."""
-    while len(text) > limit and (cut := text.find(" ", limit)) >= 0:
-        yield text[:cut]
-        text = text[cut + 1:]
-    yield text
+    """Cut a text into parts of about ``limit`` characters, at blanks that begin a run of them.
+
+    Each such blank is left out.  The character U+2581 counts as a blank before it.
+    """
+    start = 0
+    while (cut := text.find(" ", start + limit)) >= 0:
+        while cut >= 0 and text[cut - 1] in " \u2581":
+            cut = text.find(" ", cut + 1)
+        if cut < 0:
+            break
+        yield text[start:cut]
+        start = cut + 1
+    yield text[start:]
 
 
 class WordEncoder:
