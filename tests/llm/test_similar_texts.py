@@ -1,6 +1,7 @@
 import random
 import re
 
+from tunekeep.llm import similar_texts
 from tunekeep.llm.similar_texts import similar_documents
 
 SCHEMA = "doc_id long, text string, id int, part string, n double"
@@ -60,3 +61,14 @@ def test_repeated_ids_missing_ids_and_empty_tables(spark):
     got = sorted(((r.doc_id, r.component_id) for r in similar_documents(docs).collect()), key=str)
     assert got == [(2, 2), (5, 2), (5, 2), (9, 9), (None, None)]
     assert similar_documents(docs.limit(0)).count() == 0
+
+
+def test_long_near_copies_in_one_block(spark, monkeypatch):
+    """Made-up near copies that outgrow one block, wherever their ids place them."""
+    monkeypatch.setattr(similar_texts, "BLOCK_SHINGLES", 1000)
+    rows = []
+    for k in range(8):
+        words = [f"t{k}w{n}" for n in range(600)]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join([*words, "end"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.n_links for r in similar_documents(docs).collect()] == [1] * 16

@@ -33,10 +33,10 @@ BLOCK_SHINGLES = 1_000_000
 
 
 def group_links(sets: list[np.ndarray], block: np.ndarray, copies: np.ndarray,
-                percent: int) -> tuple[np.ndarray, np.ndarray]:
+                percent: int, across: bool) -> tuple[np.ndarray, np.ndarray]:
     """Links between sorted shingle sets: each set's number of links and the first set it reaches.
 
-    With two different values in ``block``, only pairs across them are compared.
+    With ``across``, only pairs of different values in ``block`` are compared.
     A link with a set that stands for several copies counts once for each.
     """
     count = len(sets)
@@ -50,7 +50,6 @@ def group_links(sets: list[np.ndarray], block: np.ndarray, copies: np.ndarray,
     column, owner = column[shared], owner[shared]
     start = np.searchsorted(owner, np.arange(count + 1))
     size, part, weight = sizes[order], block[order], copies[order]
-    across = part[0] != part[-1]
     mark = np.zeros(len(seen), bool)
     links, root = np.zeros(count, np.int64), np.arange(count)
     for low in range(0, count, GROUP_SIZE):
@@ -131,11 +130,11 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85,
 
     def compare(table):
         rows = table.sort_by("id")
-        ids, copies = (rows.column(c).to_numpy() for c in ("id", "copies"))
+        ids, copies, low, high = (rows.column(c).to_numpy() for c in ("id", "copies", "low", "high"))
         once = np.unique(np.stack([ids, rows.column("text_key").to_numpy()]), axis=1, return_index=True)[1]
         texts = rows.column("text").cast(pa.binary())
         links, root = group_links([shingles(texts[int(i)].as_py(), size) for i in once],
-                                  rows.column("block").to_numpy()[once], copies[once], percent)
+                                  rows.column("block").to_numpy()[once], copies[once], percent, low[0] != high[0])
         ids, linked = ids[once], links > 0
         return pa.table({"id": ids[linked], "root": ids[root[linked]], "links": links[linked]})
 

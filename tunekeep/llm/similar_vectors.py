@@ -193,7 +193,7 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: st
         norms = np.sqrt((x * x).sum(axis=1))
         linked = x @ x.T / norms[:, None] / norms >= least_cosine
         np.fill_diagonal(linked, False)
-        if block.min() != block.max():
+        if table.column("low")[0] != table.column("high")[0]:
             linked &= block[:, None] != block
         links, root = linked @ copies, joined_roots(linked)
         kept = links > 0
