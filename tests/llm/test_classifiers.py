@@ -56,12 +56,14 @@ def test_evidence_beside_the_text(spark):
     rows = [(k, " ".join(draw.choices(words, k=30)), lang, f"{lang}.example", "example")
             for k, (words, lang) in enumerate([(north, "no"), (south, "es")] * 100)]
     rows += [(1000, "radio", None, "no.example", "example"), (1001, "radio", None, "es.example", "example"),
-             (1002, None, "no", None, None), (1003, "12 34 !!", "es", "es.example", None), (None, "agua " * 50, None, None, None)]
+             (1002, None, "no", None, None), (1003, "12 34 !!", "es", "es.example", None),
+             (1004, "A.", "no", None, None), (None, "agua " * 50, None, None, None)]
     texts = spark.createDataFrame(rows, "id long, text string, declared string, host string, suffix string")
     got = {r.id: r for r in identify_languages(texts).collect()}
     assert len(got) == len(rows)
     assert all(got[k].language == rows[k][2] for k in range(200))
     assert (got[1000].language, got[1001].language) == ("no", "es")
+    assert got[1004].language == "no"
     assert got[1002].language is None and got[1003].language is None and got[None].language == "es"
     assert identify_languages(texts.limit(0)).count() == 0
 

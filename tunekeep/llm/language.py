@@ -35,12 +35,14 @@ BLOCK = 1 << 20
 def trigrams(text: bytes) -> np.ndarray:
     """Counts of hashed three-byte runs, where anything but letters counts as one blank."""
     counts = np.zeros(SLOTS, np.int64)
-    for at in range(0, max(len(text) - 2, 0), BLOCK):
+    # With a blank on either side, even a single letter is a run.
+    text = b" " + text + b" "
+    for at in range(0, len(text) - 2, BLOCK):
         data = LOWER[np.frombuffer(text[at:at + BLOCK + 2], np.uint8)]
         data = np.where(LETTERS[data], data, 32).astype(np.uint32)
         runs = data[:-2] * np.uint32(65_536) + data[1:-1] * np.uint32(256) + data[2:]
-        # Runs around a single blank span two words; those with more say nothing.
-        runs = runs[(data[1:-1] != 32) & ((data[:-2] != 32) | (data[2:] != 32))]
+        # Runs around a blank span two words or none.
+        runs = runs[data[1:-1] != 32]
         counts += np.bincount((runs * np.uint32(2_654_435_761)) >> np.uint32(17), minlength=SLOTS)
     return counts
 
