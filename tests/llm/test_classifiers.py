@@ -31,6 +31,19 @@ def test_toxicity_of_texts_not_learnt_from(spark):
     assert sum((r.score >= 0.5) == r.toxic for r in scored) >= 980
 
 
+def test_toxicity_of_labelled_documents(spark):
+    """One in five labelled documents is held out."""
+    folder = os.path.join(DATA_ROOT, "sf0.1")
+    terms = text_terms(spark.read.parquet(f"{folder}/documents.parquet"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").filter("toxic is not null")
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = toxicity_scores(terms, train(terms, labels.filter(~held))).join(labels.filter(held), "doc_id").collect()
+    bad, good = ([r.score for r in scored if r.toxic == side] for side in (1, 0))
+    assert sum(s >= 0.5 for s in bad) >= 0.88 * len(bad) > 0
+    assert sum(s >= 0.5 for s in good) <= 0.01 * len(good)
+    assert sum((b > g) + 0.5 * (b == g) for b in bad for g in good) >= 0.98 * len(bad) * len(good)
+
+
 def test_toxicity_of_odd_rows_and_without_labels(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (2, ""), (None, "x y"), (3, "y " * 100_000)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None), (99, 1)], "doc_id long, toxic int")

@@ -7,6 +7,7 @@ insult with the mention of a group, which a sum of single weights cannot hold.
 
 from __future__ import annotations
 
+from itertools import cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -19,22 +20,25 @@ from tunekeep.llm.words import word_hashes
 
 # ASCII except letters, digits and the apostrophe separates terms.
 TERM_BREAKS = np.array([b < 128 and not (chr(b).isalnum() or chr(b) == "'") for b in range(256)])
-TERM_BITS = 24
-# Terms that enter the model, and labelled documents that its weights are fitted on, at most.
-MOST_TERMS = 4096
-MOST_EXAMPLES = 50_000
-# Standard errors by which a term's share of toxic documents must differ from the overall share.
-LEAST_SIGNAL = 4.0
+# Every term has its place among this many slots, of which each has a weight and a vector.
+TERM_BITS = 20
+SLOTS = 1 << TERM_BITS
 FACTORS = 4
-ROUNDS = 400
+# Labelled documents that the weights are fitted on, at most.
+MOST_EXAMPLES = 50_000
+# Texts in a step of the fit, and steps.
+STEP = 256
+STEPS = 800
+RATE = 0.3
+# What a term is worth that is as common in toxic texts as in others; it may tell together with another.
+NEUTRAL = 0.1
 
 
 class Model(NamedTuple):
-    """``terms`` (sorted), ``bias``, a weight and a vector for each term."""
-    terms: np.ndarray
+    """``bias``, and for each slot its ``worth`` in a text, its weight and its vector (``slots``)."""
     bias: float
-    weights: np.ndarray
-    vectors: np.ndarray
+    worth: np.ndarray
+    slots: np.ndarray
 
 
 def text_terms(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -53,78 +57,96 @@ def text_terms(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
             .mapInArrow(hashed, "doc_id long, terms array<int>"))
 
 
-def logits(model: Model, owner: np.ndarray, index: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Scores of ``count`` texts, and the sums of their terms' vectors."""
-    sums = np.stack([np.bincount(owner, v, count) for v in model.vectors[index].T], axis=1)
-    own = model.weights[index] - 0.5 * (model.vectors[index] ** 2).sum(axis=1)
-    return model.bias + np.bincount(owner, own, count) + 0.5 * (sums ** 2).sum(axis=1), sums
-
-
-def fit(terms: np.ndarray, owner: np.ndarray, index: np.ndarray, toxic: np.ndarray) -> Model:
-    """Fit by gradient steps with adaptive rates (Adam) on all examples at once."""
-    count, size = len(toxic), len(terms)
-    start = np.random.default_rng(0).normal(0, 0.05, (size, FACTORS))
-    share = (toxic.sum() + 0.5) / (count + 1)
-    flat = np.concatenate([[np.log(share / (1 - share))], np.zeros(size), start.ravel()])
-    first, second = np.zeros_like(flat), np.zeros_like(flat)
-    for step in range(1, ROUNDS + 1):
-        model = Model(terms, flat[0], flat[1:size + 1], flat[size + 1:].reshape(size, FACTORS))
-        score, sums = logits(model, owner, index, count)
-        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic) / max(count, 1)
-        own = error[owner]
-        pull = own[:, None] * (sums[owner] - model.vectors[index])
-        slope = np.concatenate([[error.sum()], np.bincount(index, own, size),
-                                np.stack([np.bincount(index, p, size) for p in pull.T], axis=1).ravel()])
-        slope[1:] += 1e-6 * flat[1:]
-        first = 0.9 * first + 0.1 * slope
-        second = 0.999 * second + 0.001 * slope ** 2
-        flat = flat - 0.05 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-9)
-    return Model(terms, flat[0], flat[1:size + 1], flat[size + 1:].reshape(size, FACTORS))
-
-
-def known_terms(model_terms: np.ndarray, terms: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Owner and model index of the terms that the model knows."""
-    if not len(model_terms):
-        return owner[:0], owner[:0]
-    place = np.minimum(np.searchsorted(model_terms, terms), len(model_terms) - 1)
-    known = model_terms[place] == terms
-    return owner[known], place[known]
+def text_sums(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of consecutive ``rows``, of which each text has as many as its size; 0 for none."""
+    out = np.zeros((len(sizes), *rows.shape[1:]), rows.dtype)
+    full = sizes > 0
+    if full.any():
+        out[full] = np.add.reduceat(rows, (np.cumsum(sizes) - sizes)[full])
+    return out
+
+
+def text_values(worth: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The worth of each term in its text, so that the values of every text have length 1."""
+    return worth / np.sqrt(text_sums(worth * worth, sizes) + 1e-12).repeat(sizes)
+
+
+def logits(bias: float, slots: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Scores of texts whose terms have these ``slots`` and ``values``, and the sums of their vectors."""
+    pulls = slots * values[:, None]
+    sums = text_sums(pulls, sizes)
+    own = text_sums((pulls[:, 1:] ** 2).sum(axis=1), sizes)
+    return bias + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(axis=1) - own), sums
+
+
+def fit(share: float, worth: np.ndarray, ends: np.ndarray, terms: np.ndarray, toxic: np.ndarray) -> Model:
+    """Fit to examples in small steps, with rates that fall for each slot as it is moved (Adagrad).
+
+    Example ``k`` has ``terms[ends[k]:ends[k + 1]]``.  A step moves only the slots
+    of its own texts.
+    """
+    slots = np.random.default_rng(0).normal(0, 0.05, (SLOTS, FACTORS + 1)).astype(np.float32)
+    slots[:, 0] = 0
+    moved = np.full((SLOTS, FACTORS + 1), 1e-4, np.float32)
+    bias, bias_moved = np.log(share / (1 - share)), 1e-4
+    starts = range(0, len(toxic), STEP)
+    for at in islice(cycle(starts), STEPS if len(toxic) else 0):
+        bounds = ends[at:at + STEP + 1]
+        sizes, index = np.diff(bounds), terms[bounds[0]:bounds[-1]]
+        values, own = text_values(worth[index], sizes), slots[index]
+        raw, sums = logits(bias, own, values, sizes)
+        error = ((1 / (1 + np.exp(-np.clip(raw, -30, 30))) - toxic[at:at + STEP]) / len(sizes)).astype(np.float32)
+        slope = sums.repeat(sizes, axis=0) - own * values[:, None]
+        slope[:, 0] = 1
+        slope *= (error.repeat(sizes) * values)[:, None]
+        order = np.argsort(index, kind="stable")
+        ordered = index[order]
+        first = np.flatnonzero(np.concatenate([ordered[:1] >= 0, ordered[1:] != ordered[:-1]]))
+        if len(first):
+            met, slope = ordered[first], np.add.reduceat(slope[order], first)
+            moved[met] += slope ** 2
+            slots[met] -= RATE * slope / np.sqrt(moved[met])
+        bias_moved += error.sum() ** 2
+        bias -= RATE * error.sum() / np.sqrt(bias_moved)
+    return Model(float(bias), worth, slots)
 
 
 def train(terms: DataFrame, labels: DataFrame) -> Model:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) of documents in ``terms``.
 
-    Statistics of terms cover all labelled documents; weights are fitted on a
-    uniform sample of at most ``MOST_EXAMPLES``.  Labels that are null or belong
-    to no document are ignored.  Without labels, every score is one half.
+    How much a term is worth follows from all labelled documents: by how many
+    standard errors its share of toxic ones differs from the overall share,
+    squared.  Weights and vectors of all terms are fitted on a uniform sample of
+    at most ``MOST_EXAMPLES``.  Labels that are null or belong to no document are
+    ignored.  Without labels, every score is about one half.
     """
     known = staged(terms.join(labels.select("doc_id", F.col("toxic").cast("int")).filter("toxic in (0, 1)")
                               .dropDuplicates(["doc_id"]), "doc_id"), "labelled")
     count, toxic = known.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     share = (toxic + 0.5) / (count + 1)
     seen = known.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
-        F.count("*").alias("n"), F.sum("toxic").alias("bad"))
-    signal = F.abs(F.col("bad") - F.col("n") * share) / F.sqrt(F.col("n") * (share * (1 - share)))
-    chosen = (seen.withColumn("signal", signal).filter(F.col("signal") >= LEAST_SIGNAL)
-              .orderBy(F.desc("signal"), "term").limit(MOST_TERMS).select("term").collect())
-    chosen = np.array(sorted(row.term for row in chosen), np.int32)
-    kept = F.array_intersect("terms", F.lit(chosen.tolist()) if len(chosen) else F.array().cast("array<int>"))
-    examples = (known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES)
-                .select("toxic", kept.alias("terms")).collect())
-    owner = np.repeat(np.arange(len(examples)), [len(row.terms) for row in examples])
-    flat = np.array([term for row in examples for term in row.terms], np.int32)
-    return fit(chosen, *known_terms(chosen, flat, owner), np.array([row.toxic for row in examples], float))
+        F.count("*").alias("n"), F.sum("toxic").alias("bad")).toArrow()
+    term, n, bad = (seen.column(name).to_numpy() for name in ("term", "n", "bad"))
+    worth = np.full(SLOTS, NEUTRAL, np.float32)
+    worth[term] += (bad - n * share) ** 2 / (n * share * (1 - share) + 1)
+    examples = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES).select("toxic", "terms").toArrow()
+    lists = examples.column("terms")
+    sizes = np.concatenate([np.empty(0, np.int64), *(np.diff(chunk.offsets.to_numpy()) for chunk in lists.chunks)])
+    flat = np.concatenate([np.empty(0, np.int32), *(chunk.flatten().to_numpy() for chunk in lists.chunks)])
+    return fit(share, worth, np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64), flat, examples.column("toxic").to_numpy())
 
 
 def toxicity_scores(terms: DataFrame, model: Model) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is more toxic) of every row of ``terms``."""
     def score(batches):
         for batch in batches:
-            lists = batch.column("terms")
-            owner = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-            raw, _ = logits(model, *known_terms(model.terms, lists.flatten().to_numpy(), owner), len(lists))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(raw, -30, 30))))],
-                                             names=["doc_id", "score"])
+            for at in range(0, len(batch), STEP):
+                part = batch.slice(at, STEP)
+                lists = part.column("terms")
+                index, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
+                raw = logits(model.bias, model.slots[index], text_values(model.worth[index], sizes), sizes)[0].astype(np.float64)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(raw, -30, 30))))],
+                                                 names=["doc_id", "score"])
 
     return terms.select("doc_id", "terms").mapInArrow(score, "doc_id long, score double")
 
