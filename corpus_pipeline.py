@@ -25,28 +25,39 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose text shows no language: no letters, or letters in no usual order."""
+    """Drop documents whose text shows no language: no letters, or letters in no usual order.
+
+    Null and empty texts show none.  Repeated rows share their fate, as do rows of the same id.
+    """
     texts = docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"),
                         F.col("source").alias("host"), F.lit(None).cast("string").alias("suffix"))
     return without(docs, identify_languages(texts).filter("language is null").withColumnRenamed("id", "doc_id"))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents with a toxicity score of one half or more."""
+    """Drop documents with a toxicity score of one half or more.
+
+    A null or empty text scores as the average one.  Rows of the same id go if one of them scores so.
+    """
     terms = staged(text_terms(docs), "terms")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     return without(docs, toxicity_scores(terms, train(terms, labels)).filter("score >= 0.5"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80% of its 5-word shingles."""
+    """Keep the document with the smallest id of each group that shares 80% of its 5-word shingles.
+
+    Repeated rows of the same id and text leave one.  Texts without words stay, as do rows without an id.
+    """
     links = similar_documents(docs, size=5, percent=80)
     kept = without(docs, links.filter("doc_id != component_id"))
-    return kept.withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "text_key"]).select(docs.columns)
+    # Longer than any column of the documents, so it replaces none.
+    key = "_".join([*docs.columns, "text_key"])
+    return kept.withColumn(key, F.xxhash64("text")).dropDuplicates(["doc_id", key]).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the tokens of all documents in sequences of 4096."""
+    """Place the tokens of all documents in sequences of 4096; a null or empty text has its end token only."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=2)
 
 
