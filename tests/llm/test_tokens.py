@@ -1,10 +1,15 @@
+import os
 import random
+import subprocess
+import sys
+import time
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
+import tunekeep
 from tunekeep.llm.packing import pack_documents
 from tunekeep.llm.piece_encoding import PieceEncoder, Vocabulary, decode_pieces, encode_pieces, model_bytes
 from tunekeep.llm.token_counts import context_limits, length_histogram
@@ -111,3 +116,33 @@ def test_pieces_of_long_texts_with_runs_of_blanks():
         for before in (999_990, 999_996, 1_000_000):
             text = "word " * (before // 5) + "x" * (before % 5) + run + "y  z " * 300_000
             assert np.frombuffer(encoder.encode(text), np.int32).tolist() == library.encode(text, add_eos=True)
+
+
+def test_pieces_of_a_long_text_without_blanks():
+    from sentencepiece import SentencePieceProcessor
+
+    model = model_bytes("piece_bpe_32k.model")
+    library, encoder, draw = SentencePieceProcessor(model_proto=model), PieceEncoder(Vocabulary(model)), random.Random(8)
+    text = "".join(draw.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", k=1_000_000))
+    start = time.monotonic()
+    ids = np.frombuffer(encoder.encode(text), np.int32).tolist()
+    assert time.monotonic() - start < 30
+    assert ids == library.encode(text, add_eos=True)
+
+
+def test_encoders_need_no_package_on_executors(tmp_path):
+    """Only the main process can import the package; its workers start elsewhere without a path to it."""
+    script = f"""
+import sys
+sys.path.insert(0, {os.path.dirname(os.path.dirname(tunekeep.__file__))!r})
+from pyspark.sql import SparkSession
+from tunekeep.llm.piece_encoding import encode_pieces, model_bytes
+from tunekeep.llm.token_counts import length_histogram
+from tunekeep.llm.word_tokens import tokenizer_file
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+docs = spark.createDataFrame([(1, "two words")], "doc_id long, text string")
+assert encode_pieces(docs, model_bytes("piece_bpe_32k.model")).count() == 1
+assert length_histogram(docs, tokenizer_file("word_bpe_49k.json")).count() == 1
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True, timeout=180)

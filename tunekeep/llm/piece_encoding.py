@@ -13,7 +13,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterable
-from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunekeep.llm.word_tokens import CHUNK, REMEMBERED, pieces_of
+from tunekeep.llm.word_tokens import CHUNK, REMEMBERED, kept_by_process, pieces_of
 
 BLANK = "▁"
 
@@ -140,20 +139,21 @@ class PieceEncoder:
         fits = self.fits
         if all(map(fits.__getitem__, zip(longest, longest[1:]))) and "".join(longest) == text:
             return longest
-        chosen, shorter, failed, at, count = [], self.shorter, 0, 0, len(text)
+        chosen, shorter, failed, at, count = [], self.shorter, bytearray(len(text) + 1), 0, len(text)
         piece = self.first(text)
         while at < count:
             # The longest piece here that may follow and leaves a position not yet given up.
-            while piece and (failed >> (at + len(piece)) & 1 or chosen and not fits[chosen[-1], piece]):
+            while piece and (failed[at + len(piece)] or chosen and not fits[chosen[-1], piece]):
                 piece = shorter[piece]
             if piece:
                 chosen.append(piece)
                 at += len(piece)
                 piece = self.first(text[at:at + self.longest])
             else:
-                failed |= 1 << at
-                piece = shorter[chosen.pop()]
-                at = sum(map(len, chosen))
+                failed[at] = 1
+                last = chosen.pop()
+                piece = shorter[last]
+                at -= len(last)
         return chosen
 
     def word(self, text: str) -> bytes:
@@ -181,10 +181,9 @@ class PieceEncoder:
         return text[1:] if text[:1] == " " else text
 
 
-@lru_cache(maxsize=1)
 def piece_encoder(model: bytes) -> PieceEncoder:
     """The encoder of a model; later tasks of a Python process go on with the words it has learnt."""
-    return PieceEncoder(Vocabulary(model))
+    return kept_by_process("piece encoder", model, lambda: PieceEncoder(Vocabulary(model)))
 
 
 def encode_pieces(docs: DataFrame, model: bytes, text_column: str = "text", id_column: str = "doc_id",

@@ -6,7 +6,8 @@ vector is stored in its own cell and also looks into the neighbouring cells
 nearest to it.  Vectors that meet in a cell and agree in enough sign bits of a
 short sketch become candidates; candidates are compared by cosine in double
 precision.  A pair at a cosine of exactly 0.9 is missed by all tables with a
-probability of about 1e-5, closer pairs far less often.
+probability of about 1e-3, closer pairs far less often; unrelated vectors meet
+in one of the tables with a probability of about 4%.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tunekeep.session import ensure_checkpoint_dir
 
 TABLES = 16
 PROBES = 3
-CELL_WIDTH = 2.0
+CELL_WIDTH = 1.4
 SKETCH_BITS = 256
 # Standard deviations by which a sketch may differ more than expected.
 SKETCH_MARGIN = 5

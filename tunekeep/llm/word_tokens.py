@@ -8,8 +8,11 @@ encodes texts as they are.
 from __future__ import annotations
 
 import os
+import sys
 from array import array
-from functools import lru_cache
+from collections.abc import Callable
+from types import ModuleType
+from typing import Any
 
 # Distinct words remembered by a Python process, and characters split into words at once.
 REMEMBERED = 1_200_000
@@ -84,7 +87,18 @@ class WordEncoder:
         held.clear()
 
 
-@lru_cache(maxsize=1)
+def kept_by_process(name: str, source: Any, make: Callable[[], Any]) -> Any:
+    """What was last made from the same ``source`` under this name in this Python process, or else anew.
+
+    Functions travel to executors by value, so their module does not last from
+    one task to the next; a module of its own holds what shall.
+    """
+    kept = sys.modules.setdefault("kept_by_process", ModuleType("kept_by_process")).__dict__
+    if name not in kept or kept[name][0] != source:
+        kept[name] = source, make()
+    return kept[name][1]
+
+
 def word_encoder(definition: str) -> WordEncoder:
     """The encoder of a tokenizer; later tasks of a Python process go on with the words it has learnt."""
-    return WordEncoder(definition)
+    return kept_by_process("word encoder", definition, lambda: WordEncoder(definition))
