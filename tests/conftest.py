@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 SF = os.path.join(DATA_ROOT, "sf0.01")
-TABLES = ["videos", "collections", "collection_video", "datasources", "collection_datasource",
+TABLES = ["videos", "collections", "users", "collection_video", "datasources", "collection_datasource",
           "tracks", "albums", "artists", "releases", "trackcountlog", "crawlingtasks",
           "sheet_rows"]
 

@@ -11,12 +11,12 @@ import duckdb
 import pytest
 
 from tests.conftest import TABLES, duck_rows, spark_rows
-from tunekeep.plans import audits, curation, deliveries, merges, migration
+from tunekeep.plans import audits, curation, daily, deliveries, merges, migration, retries, web
 from tunekeep.plans.run import migrate
 from tunekeep.streaming import jobs as streams
-from tunekeep.plans import curation_sql, migration_sql
+from tunekeep.plans import curation_sql, migration_sql, web_sql
 
-ORACLE_SQL = {**migration_sql.ORACLE_SQL, **curation_sql.ORACLE_SQL}
+ORACLE_SQL = {**migration_sql.ORACLE_SQL, **curation_sql.ORACLE_SQL, **web_sql.ORACLE_SQL}
 
 JOBS = {
     "pending_playlist_items": migration.pending_playlist_items,
@@ -75,6 +75,11 @@ JOBS = {
     "stale_migrated_sources": audits.stale_migrated_sources,
     "best_source_per_url_ci": migration.best_source_per_url_ci,
     "sheet_conflicting_reviews": curation.sheet_conflicting_reviews,
+    "web_playlist_items": web.web_playlist_items,
+    "playlist_cutover_readiness": web.playlist_cutover_readiness,
+    "playlist_link_repair": web.playlist_link_repair,
+    "image_task_retry_queue": retries.image_task_retry_queue,
+    "daily_curation_run": daily.daily_curation_run,
     "pending_items_stream": streams.pending_items_stream,
     "playlist_links_stream": streams.playlist_links_stream,
     "image_task_status_stream": streams.image_task_status_stream,

@@ -37,6 +37,12 @@ def text_at(doc: Column, path: str) -> Column:
     return F.when(obj_ok, F.try_variant_get(parsed(doc), path, "string"))
 
 
+def string_at(doc: Column, key: str) -> Column:
+    """The string at a top-level key; NULL where the object lacks it or has another type there."""
+    value = F.try_element_at(as_object(doc), F.lit(key))
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def whole_number_at(doc: Column, path: str) -> Column:
     """A non-negative whole number at a path, given as a JSON number or digit string."""
     text = text_at(doc, path)

@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunekeep.plans import audits, curation, deliveries, identity, merges, migration, scripts
+from tunekeep.plans import (audits, curation, daily, deliveries, identity, merges, migration, retries,
+                            scripts, web)
 from tunekeep.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -28,6 +29,8 @@ JOBS: dict[str, Job] = {
         curation.album_wiki_review_labels, curation.wiki_edit_net_effect,
         curation.track_wiki_change_set, curation.album_wiki_change_set,
         curation.wiki_status_tracks, curation.wiki_status_albums,
+        daily.daily_curation_run, retries.image_task_retry_queue, web.web_playlist_items,
+        web.playlist_cutover_readiness, web.playlist_link_repair,
         scripts.crawl_task_insert_script, scripts.track_wiki_change_script,
         scripts.album_wiki_change_script, scripts.backfill_insert_script,
         scripts.link_insert_script,

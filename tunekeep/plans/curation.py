@@ -27,11 +27,15 @@ def sheet_frame(sheet_rows: DataFrame, layout: SheetLayout) -> DataFrame:
     return sheet_table(sheet_rows, layout.sheet, layout.columns)
 
 
-def listed_keys(sheet: DataFrame, layout: SheetLayout) -> DataFrame:
-    """Well-formed keys of the key column: not NULL, not '' and not the header token."""
+def lists_key(layout: SheetLayout) -> Column:
+    """Whether a sheet row has a well-formed key: not NULL, not '' and not the header token."""
     k = F.col(layout.key_column)
-    return (sheet.filter(k.isNotNull() & (k != "") & (k != layout.key_header_token))
-            .select("row_pos", k.alias("key")))
+    return k.isNotNull() & (k != "") & (k != layout.key_header_token)
+
+
+def listed_keys(sheet: DataFrame, layout: SheetLayout) -> DataFrame:
+    """Well-formed keys of the key column."""
+    return sheet.filter(lists_key(layout)).select("row_pos", F.col(layout.key_column).alias("key"))
 
 
 # ---------------------------------------------------------------- reports
@@ -57,22 +61,31 @@ def track_wiki_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return wiki_report(cat.sheet_rows, cat.tracks, SINGLEPAGE, "trackid", "id")
 
 
+def lyrics_report(sheet_rows: DataFrame, tracks: DataFrame) -> DataFrame:
+    keys = listed_keys(sheet_frame(sheet_rows, SINGLEPAGE), SINGLEPAGE)
+    rows = tracks.join(keys.select(F.col("key").alias("id")), "id", "left_semi")
+    return rows.select(F.col("id").alias("trackid"), "title", "artist", "lyrics")
+
+
 def track_lyrics_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Title, artist and lyrics of the tracks listed in the track sheet."""
     cat = Catalog(spark, base_dir)
-    keys = listed_keys(sheet_frame(cat.sheet_rows, SINGLEPAGE), SINGLEPAGE)
-    rows = cat.tracks.join(keys.select(F.col("key").alias("id")), "id", "left_semi")
-    return rows.select(F.col("id").alias("trackid"), "title", "artist", "lyrics")
+    return lyrics_report(cat.sheet_rows, cat.tracks)
 
 
 # ---------------------------------------------------------------- image tasks
 
-def image_requests(sheet: DataFrame, layout: SheetLayout) -> DataFrame:
-    """Rows flagging a missing artist image with a usable image URL."""
+def requests_image(layout: SheetLayout) -> Column:
+    """Whether a sheet row flags a missing artist image and gives a usable image URL."""
     a, s, u = F.col("Artist_UUID"), F.col(layout.status_column), F.col("image_url")
-    ok = (a.isNotNull() & (a != "") & (a != "Artist_UUID") & (s == "missing")
-          & u.isNotNull() & (u != ""))
-    return sheet.filter(ok).select("row_pos", a.alias("artist_uuid"), u.alias("image_url"))
+    return (a.isNotNull() & (a != "") & (a != "Artist_UUID") & (s == "missing")
+            & u.isNotNull() & (u != ""))
+
+
+def image_requests(sheet: DataFrame, layout: SheetLayout) -> DataFrame:
+    """Rows that request an artist image."""
+    return sheet.filter(requests_image(layout)).select(
+        "row_pos", F.col("Artist_UUID").alias("artist_uuid"), "image_url")
 
 
 def image_tasks(sheet_rows: DataFrame, layout: SheetLayout,
@@ -185,14 +198,19 @@ def sheet_unknown_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- wiki review
 
+def review_outcome() -> tuple[Column, Column]:
+    """The label of a sheet row's wiki review, and whether it is eligible to edit the catalog."""
+    memo = F.col("memo")
+    both = F.col("url_to_add").isNotNull() & F.col("content_to_add").isNotNull()
+    label = (F.when(memo == "not ok", F.lit("remove wiki"))
+             .when((memo == "added") & both, F.lit("wiki added")))
+    return label, F.coalesce(memo.isin("added", "not ok") & both, F.lit(False))
+
+
 def wiki_reviews(sheet_rows: DataFrame, layout: SheetLayout) -> DataFrame:
     """Every readable data row with its label and eligibility."""
     sheet = sheet_frame(sheet_rows, layout)
-    memo, url, content = F.col("memo"), F.col("url_to_add"), F.col("content_to_add")
-    both = url.isNotNull() & content.isNotNull()
-    label = (F.when(memo == "not ok", F.lit("remove wiki"))
-             .when((memo == "added") & both, F.lit("wiki added")))
-    eligible = F.coalesce(memo.isin("added", "not ok") & both, F.lit(False))
+    label, eligible = review_outcome()
     return sheet.select("row_pos", F.col(layout.wiki_key_column).alias("key"), "memo",
                         F.col("url_to_add").alias("url"), F.col("content_to_add").alias("content"),
                         label.alias("label"), eligible.alias("eligible"))

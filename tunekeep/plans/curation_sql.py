@@ -21,17 +21,23 @@ def _text_at(doc: str, path: str) -> str:
     return f"json_extract_string({_object(doc)}, '{path}')"
 
 
-def _readable(doc: str) -> str:
+def readable(doc: str) -> str:
     valid = f"CASE WHEN json_valid({doc}) THEN {doc} END"
     return (f"CASE WHEN {doc} IS NULL THEN NULL "
             f"ELSE coalesce(json_type({valid}) = 'OBJECT', false) END")
 
 
+def string_at(doc: str, key: str) -> str:
+    """The string at a top-level key, NULL for a value of another type."""
+    value = f"json_extract({_object(doc)}, '$.{key}')"
+    return f"CASE WHEN json_type({value}) = 'VARCHAR' THEN json_extract_string({_object(doc)}, '$.{key}') END"
+
+
 def _columns(layout) -> str:
     return ", ".join(f'cells[list_position(header, \'{c}\')] AS "{c}"' for c in layout.columns)
 
 
-_SHEETS = f"""
+SHEET_CTES = f"""
 sheet_data AS (
   SELECT r.sheet, r.row_pos, r.cells, h.cells AS header
   FROM sheet_rows r LEFT JOIN sheet_rows h ON h.sheet = r.sheet AND h.row_pos = 0
@@ -62,8 +68,8 @@ requests AS (
     AND "A12" = 'missing' AND image_url IS NOT NULL AND image_url <> ''
 )"""
 
-SINGLEPAGE_SHEET_ROWS_SQL = "WITH " + _SHEETS + " SELECT * FROM sp"
-ALBUMPAGE_SHEET_ROWS_SQL = "WITH " + _SHEETS + " SELECT * FROM ap"
+SINGLEPAGE_SHEET_ROWS_SQL = "WITH " + SHEET_CTES + " SELECT * FROM sp"
+ALBUMPAGE_SHEET_ROWS_SQL = "WITH " + SHEET_CTES + " SELECT * FROM ap"
 
 SHEET_ROW_REJECTS_SQL = """
 SELECT r.sheet, r.row_pos, CAST(len(r.cells) AS INTEGER) AS n_cells,
@@ -71,20 +77,20 @@ SELECT r.sheet, r.row_pos, CAST(len(r.cells) AS INTEGER) AS n_cells,
 FROM sheet_rows r LEFT JOIN sheet_rows h ON h.sheet = r.sheet AND h.row_pos = 0
 WHERE r.row_pos > 0 AND len(r.cells) > coalesce(len(h.cells), 0)"""
 
-TRACK_WIKI_REPORT_SQL = "WITH " + _SHEETS + f"""
+TRACK_WIKI_REPORT_SQL = "WITH " + SHEET_CTES + f"""
 SELECT id AS trackid, title, artist, {_text_at('info', '$.wiki_url')} AS wiki_url,
        {_text_at('info', '$.wiki.brief')} AS wiki_content
 FROM tracks WHERE id IN (SELECT k FROM track_keys)"""
 
-ALBUM_WIKI_REPORT_SQL = "WITH " + _SHEETS + f"""
+ALBUM_WIKI_REPORT_SQL = "WITH " + SHEET_CTES + f"""
 SELECT uuid, title, artist, {_text_at('info', '$.wiki_url')} AS wiki_url,
        {_text_at('info', '$.wiki.brief')} AS wiki_content
 FROM albums WHERE uuid IN (SELECT k FROM album_keys)"""
 
-TRACK_LYRICS_REPORT_SQL = "WITH " + _SHEETS + """
+TRACK_LYRICS_REPORT_SQL = "WITH " + SHEET_CTES + """
 SELECT id AS trackid, title, artist, lyrics FROM tracks WHERE id IN (SELECT k FROM track_keys)"""
 
-SHEET_UNKNOWN_KEYS_SQL = "WITH " + _SHEETS + """
+SHEET_UNKNOWN_KEYS_SQL = "WITH " + SHEET_CTES + """
 SELECT 'singlepage' AS sheet, row_pos, "TrackId" AS key_value FROM sp
 WHERE "TrackId" IS NOT NULL AND "TrackId" NOT IN ('', 'TrackId')
   AND "TrackId" NOT IN (SELECT id FROM tracks)
@@ -95,7 +101,7 @@ WHERE albumuuid IS NOT NULL AND albumuuid NOT IN ('', 'Album_UUID')
 
 
 def _labels(sheet: str) -> str:
-    return "WITH " + _SHEETS + f"""
+    return "WITH " + SHEET_CTES + f"""
 SELECT row_pos,
        CASE WHEN memo = 'not ok' THEN 'remove wiki'
             WHEN memo = 'added' AND content IS NOT NULL AND url IS NOT NULL THEN 'wiki added'
@@ -108,7 +114,7 @@ FROM reviews WHERE sheet = '{sheet}'"""
 TRACK_WIKI_REVIEW_LABELS_SQL = _labels("singlepage")
 ALBUM_WIKI_REVIEW_LABELS_SQL = _labels("albumpage")
 
-WIKI_EDIT_NET_EFFECT_SQL = "WITH " + _SHEETS + """
+WIKI_EDIT_NET_EFFECT_SQL = "WITH " + SHEET_CTES + """
 SELECT sheet, key AS key_value, count(*) AS n_edits, min(row_pos) AS first_row_pos,
        max(row_pos) AS last_row_pos, arg_max(memo, row_pos) AS last_memo,
        arg_max(url, row_pos) AS last_url, arg_max(content, row_pos) AS last_content,
@@ -117,7 +123,7 @@ FROM eligible WHERE key IS NOT NULL GROUP BY sheet, key"""
 
 
 def _change_set(sheet: str) -> str:
-    return "WITH " + _SHEETS + f"""
+    return "WITH " + SHEET_CTES + f"""
 SELECT row_pos, 1 AS step, key AS target_id, 'clear_wiki' AS op, NULL AS url, NULL AS brief
 FROM eligible WHERE sheet = '{sheet}'
 UNION ALL
@@ -131,7 +137,7 @@ ALBUM_WIKI_CHANGE_SET_SQL = _change_set("albumpage")
 
 def _wiki_status(table: str, key: str, keep: str) -> str:
     return f"""
-SELECT {key}{keep}, {_readable('info')} AS readable,
+SELECT {key}{keep}, {readable('info')} AS readable,
        {_text_at('info', '$.wiki_url')} AS wiki_url,
        {_text_at('info', '$.wiki.brief')} AS wiki_brief,
        len(list_filter(json_keys({_object('info')}),
@@ -143,20 +149,20 @@ WIKI_STATUS_TRACKS_SQL = _wiki_status("tracks", "id", ", valid")
 WIKI_STATUS_ALBUMS_SQL = _wiki_status("albums", "uuid", "")
 
 TASK_DETAIL_FIELDS_SQL = f"""
-SELECT id AS task_id, action_id, status, {_readable('task_detail')} AS readable,
+SELECT id AS task_id, action_id, status, {readable('task_detail')} AS readable,
        {_text_at('task_detail', '$.url')} AS url,
        {_text_at('task_detail', '$.object_type')} AS object_type,
        {_text_at('task_detail', '$.when_exists')} AS when_exists,
        {_text_at('task_detail', '$.PIC')} AS pic
 FROM crawlingtasks"""
 
-IMAGE_REQUESTS_UNKNOWN_ARTISTS_SQL = "WITH " + _SHEETS + """
+IMAGE_REQUESTS_UNKNOWN_ARTISTS_SQL = "WITH " + SHEET_CTES + """
 SELECT sheet, row_pos, artist_uuid, image_url FROM requests
 WHERE artist_uuid NOT IN (SELECT uuid FROM artists)"""
 
 
 def _failed(sheet: str) -> str:
-    return "WITH " + _SHEETS + f""",
+    return "WITH " + SHEET_CTES + f""",
 report AS (
   SELECT t.id AS task_id, a.name AS artist_name, a.uuid AS artist_uuid,
          {_text_at('t.task_detail', '$.url')} AS old_image_url, t.status AS task_status,
@@ -210,10 +216,10 @@ def _tasks(sheet: str) -> str:
   FROM requests WHERE sheet = '{sheet}'"""
 
 
-IMAGE_CRAWL_TASKS_SINGLEPAGE_SQL = "WITH " + _SHEETS + _tasks("singlepage")
-IMAGE_CRAWL_TASKS_ALBUMPAGE_SQL = "WITH " + _SHEETS + _tasks("albumpage")
+IMAGE_CRAWL_TASKS_SINGLEPAGE_SQL = "WITH " + SHEET_CTES + _tasks("singlepage")
+IMAGE_CRAWL_TASKS_ALBUMPAGE_SQL = "WITH " + SHEET_CTES + _tasks("albumpage")
 
-CRAWLINGTASKS_MERGE_SQL = "WITH " + _SHEETS + f""",
+CRAWLINGTASKS_MERGE_SQL = "WITH " + SHEET_CTES + f""",
 tasks AS ({_tasks("singlepage")} UNION ALL {_tasks("albumpage")})
 SELECT * FROM crawlingtasks
 UNION ALL
@@ -230,7 +236,7 @@ ORACLE_SQL.update({
     "crawlingtasks_merge": CRAWLINGTASKS_MERGE_SQL,
 })
 
-SHEET_CONFLICTING_REVIEWS_SQL = "WITH " + _SHEETS + """
+SHEET_CONFLICTING_REVIEWS_SQL = "WITH " + SHEET_CTES + """
 SELECT sheet, key AS key_value, count(*) FILTER (memo = 'added') AS n_added,
        count(*) FILTER (memo = 'not ok') AS n_not_ok, arg_max(memo, row_pos) AS final_memo
 FROM eligible WHERE key IS NOT NULL GROUP BY sheet, key

@@ -11,7 +11,7 @@ _PREFIX = "https://tube.example/watch?v="
 _FORMATS = ("A3F09C1D7E2B4856B0C9D1E2F3A4B5C6", "5E7B1D9C3A2F4E6D8B0A1C3E5F7D9B2A",
             "C0FFEE12BADA55E5D00DCAFE42F0E1D7")
 
-_VIDEO_URLS = f"""
+VIDEO_URL_CTE = f"""
 video_urls AS (
   SELECT id AS video_id, valid,
          CASE WHEN r IS NULL THEN NULL
@@ -24,7 +24,7 @@ video_urls AS (
   FROM (SELECT id, valid, substr(filename, 9) AS r FROM videos)
 )"""
 
-_PENDING = _VIDEO_URLS + """,
+_PENDING = VIDEO_URL_CTE + """,
 pending AS (
   SELECT c.uuid AS collection_uuid, m.youtube_url, cv.video_id, cv.rank, cv.ext, c.user_id
   FROM collection_video cv
@@ -45,8 +45,9 @@ _FOLDED_MATCH = ("lower(strip_accents(r.track_name)) = lower(strip_accents(t.tit
                  "AND lower(strip_accents(r.track_artist)) = lower(strip_accents(t.artist))")
 
 
-def _candidates(release_match: str) -> str:
-    return _PENDING + f""",
+def candidate_ctes(urls: str, release_match: str = _EXACT_MATCH) -> str:
+    """The qualifying sources of the given URLs, their ranks, and the best one of each URL."""
+    return f"""
 counts AS (
   SELECT track_id,
          max(CASE WHEN regexp_full_match(t, '[0-9]+') THEN TRY_CAST(t AS BIGINT) END) AS source_count
@@ -62,7 +63,7 @@ cands AS (
   JOIN tracks t ON t.id = d.track_id AND t.valid = 1
   LEFT JOIN counts cn ON cn.track_id = d.track_id
   WHERE d.valid = 1 AND d.track_id <> ''
-    AND d.source_uri IN (SELECT youtube_url FROM pending)
+    AND d.source_uri IN ({urls})
     AND EXISTS (SELECT 1 FROM releases r WHERE r.valid = 1 AND {release_match})
 ),
 ranked AS (
@@ -70,7 +71,11 @@ ranked AS (
                                  format_priority DESC, datasource_id) AS position
   FROM cands
 ),
-best AS (SELECT youtube_url, datasource_id FROM ranked WHERE position = 1),
+best AS (SELECT youtube_url, datasource_id FROM ranked WHERE position = 1)"""
+
+
+def _candidates(release_match: str) -> str:
+    return _PENDING + "," + candidate_ctes("SELECT youtube_url FROM pending", release_match) + """,
 unmatched AS (SELECT DISTINCT youtube_url FROM pending
               WHERE youtube_url NOT IN (SELECT youtube_url FROM best)),
 migrated AS (
@@ -107,7 +112,7 @@ SELECT collection_uuid AS collection_id, datasource_id, rank AS priority, ext,
 FROM (SELECT * FROM migrated UNION ALL SELECT * FROM best_links)""")
 UNRESOLVED_LINKS_SQL = ("WITH " + _CANDIDATES + " SELECT collection_uuid, youtube_url, video_id, "
                         "rank FROM migrated WHERE datasource_id IS NULL")
-VIDEO_WATCH_URLS_SQL = ("WITH " + _VIDEO_URLS + " SELECT video_id, youtube_url, "
+VIDEO_WATCH_URLS_SQL = ("WITH " + VIDEO_URL_CTE + " SELECT video_id, youtube_url, "
                         "right(youtube_url, 11) AS youtube_id FROM video_urls")
 MIGRATION_SUMMARY_BY_COLLECTION_SQL = "WITH " + _CANDIDATES + """,
 pairs AS (SELECT collection_uuid, 'best' AS how FROM best_links
@@ -211,7 +216,7 @@ ORACLE_SQL = {
 _RUN_ID = "migration"
 _SEP = "chr(31)"
 
-DUPLICATE_VIDEO_URLS_SQL = "WITH " + _VIDEO_URLS + """
+DUPLICATE_VIDEO_URLS_SQL = "WITH " + VIDEO_URL_CTE + """
 SELECT youtube_url, count(*) AS n_videos, count(*) FILTER (valid = 1) AS n_valid,
        list_sort(list(video_id)) AS video_ids
 FROM video_urls WHERE youtube_url IS NOT NULL GROUP BY youtube_url HAVING count(*) > 1"""
@@ -388,7 +393,7 @@ ORACLE_SQL.update({
     "image_task_status_stream": IMAGE_TASK_DAILY_STATUS_SQL,
 })
 
-STALE_MIGRATED_SOURCES_SQL = "WITH " + _VIDEO_URLS + """
+STALE_MIGRATED_SOURCES_SQL = "WITH " + VIDEO_URL_CTE + """
 SELECT d.id, d.old_video_id, d.source_uri, v.youtube_url AS video_url,
        CASE WHEN v.video_id IS NULL THEN 'missing_video' ELSE 'url_changed' END AS problem
 FROM datasources d LEFT JOIN video_urls v ON v.video_id = d.old_video_id

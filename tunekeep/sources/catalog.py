@@ -37,12 +37,12 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, *, partition_colum
 
 
 class Catalog:
-    """Lazy handles on the tables of one catalog folder."""
+    """Lazy handles on the tables of one catalog folder; ``changed`` tables stand in for those there."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, changed: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base_dir = base_dir
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[str, DataFrame] = dict(changed or {})
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:

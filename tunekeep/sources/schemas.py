@@ -22,6 +22,8 @@ VIDEOS = _schema(("id", L), ("filename", S), ("valid", I), ("title", S), ("artis
 
 COLLECTIONS = _schema(("id", L), ("uuid", S), ("user_id", L), ("valid", I))
 
+USERS = _schema(("id", L), ("valid", I))
+
 COLLECTION_VIDEO = _schema(("collection_id", L), ("video_id", L), ("rank", I), ("ext", S),
                            ("created_at", TS))
 
@@ -55,6 +57,7 @@ SHEET_ROWS = _schema(("sheet", S), ("row_pos", L), ("cells", ArrayType(S, True))
 TABLES: dict[str, StructType] = {
     "videos": VIDEOS,
     "collections": COLLECTIONS,
+    "users": USERS,
     "collection_video": COLLECTION_VIDEO,
     "datasources": DATASOURCES,
     "collection_datasource": COLLECTION_DATASOURCE,
