@@ -19,9 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunekeep.llm.staging import in_block_pairs, staged
+from tunekeep.llm.staging import in_block_pairs
 from tunekeep.llm.words import band_keys, mix, shingles
 from tunekeep.operators.components import connected_components
+from tunekeep.operators.joins import dealt_anew
+from tunekeep.operators.staging import staged
 from tunekeep.session import ensure_checkpoint_dir
 
 # Chance that a pair exactly at the threshold shares no key.
@@ -123,7 +125,7 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85,
     keyed = sets.select("id", F.explode("keys").alias("key"))
     leaders = (keyed.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
                .filter("leader < last").select("key", "leader"))
-    alike = (keyed.join(leaders, "key").filter("id != leader")
+    alike = (keyed.join(dealt_anew(leaders, "key"), "key").filter("id != leader")
              .select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct())
     partitions = connected_components(alike).select(F.col("node").alias("id"), F.col("component").alias("part"))
     dealt = in_block_pairs(sets.drop("keys", "digest").join(partitions, "id"), "part", "id", "n", BLOCK_SHINGLES)

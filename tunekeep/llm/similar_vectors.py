@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunekeep.llm.staging import in_block_pairs, staged, whole_groups
+from tunekeep.llm.staging import in_block_pairs, whole_groups
 from tunekeep.llm.words import SHORT_POWERS, mix
 from tunekeep.operators.components import connected_components
+from tunekeep.operators.staging import staged
 from tunekeep.session import ensure_checkpoint_dir
 
 TABLES = 16

@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared work folder, and blocks of large groups."""
+"""Blocks of large groups."""
 
 from __future__ import annotations
 
@@ -7,20 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunekeep.session import ensure_checkpoint_dir, fresh_work_dir
-
-
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared work folder and read them back.
-
-    Later steps then survive lost executors without computing ``rows`` again,
-    and adaptive execution can split a hot key of a join with the table.
-    """
-    spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
-    path = fresh_work_dir(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+from tunekeep.operators.staging import staged
 
 
 def in_block_pairs(rows: DataFrame, group: str, row_id: str, weight: str, limit: int) -> DataFrame:
