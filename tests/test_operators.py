@@ -113,3 +113,31 @@ def test_components_of_inputs_that_are_already_stars(spark):
            connected_components(spark.createDataFrame(edges, "a string, b string")).collect()}
     assert got == {"x": "x", "y": "x", "b": "b", "c": "b", "d": "b", "p": "p", "q": "p",
                    "r": "p"}
+
+
+def test_the_join_of_a_hub_is_split(spark):
+    """Most edges of this graph meet in one node."""
+    from tunekeep.operators import components
+    from tunekeep.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    numbers = spark.range(1, 60_000).repartition(8)
+    edges = numbers.selectExpr("id a", "if(id < 50000, 0, id - id % 10) b").filter("a != b").checkpoint()
+    # Small stars look at smaller neighbours only, so their hub is the largest node.
+    to_largest = numbers.selectExpr("if(id < 50000, 100000, id) a", "if(id < 50000, id, id - id % 10) b").checkpoint()
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        for moved in (components._large_star(edges), components._small_star(to_largest)):
+            moved.collect()
+            assert "skew=true" in moved._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        found = components.connected_components(edges).groupBy("component").count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert {r.component: r["count"] for r in found} == {0: 50_000, **{k: 10 for k in range(50_000, 60_000, 10)}}

@@ -2,7 +2,8 @@
 
 Alternates the large-star and small-star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014) until the edges
-form stars centred on each component's smallest node.  Each round is a min-aggregate (combined map-side) and a join,
+form stars centred on each component's smallest node.  Each round is a
+min-aggregate (combined map-side) and a join that adaptive execution can split,
 so a node with a huge neighbourhood never lands whole in one task.  Lineage is
 cut with ``checkpoint()`` every round, in the shared checkpoint folder.
 """
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunekeep.operators.joins import dealt_anew
+
 
 def _neighbours(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
@@ -21,14 +24,14 @@ def _neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     nb = _neighbours(edges)
     low = nb.groupBy("u").agg(F.least(F.first("u"), F.min("v")).alias("m"))
-    return (nb.join(low, "u").filter(F.col("v") > F.col("u"))
+    return (nb.join(dealt_anew(low, "u"), "u").filter(F.col("v") > F.col("u"))
             .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     nb = _neighbours(edges).filter(F.col("v") <= F.col("u"))
     low = nb.groupBy("u").agg(F.least(F.first("u"), F.min("v")).alias("m"))
-    moved = nb.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    moved = nb.join(dealt_anew(low, "u"), "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     centre = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return moved.unionByName(centre).filter(F.col("a") != F.col("b")).distinct()
 
