@@ -21,11 +21,11 @@ from tunekeep.operators.staging import staged
 # ASCII except letters, digits and the apostrophe separates terms.
 TERM_BREAKS = np.array([b < 128 and not (chr(b).isalnum() or chr(b) == "'") for b in range(256)])
 # Every term has its place among this many slots, of which each has a weight and a vector.
-TERM_BITS = 20
+TERM_BITS = 18
 SLOTS = 1 << TERM_BITS
 FACTORS = 4
-# Labelled documents that the weights are fitted on, at most.
-MOST_EXAMPLES = 50_000
+# Labelled documents that the weights are fitted on, about as many at most.
+MOST_EXAMPLES = 20_000
 # Texts in a step of the fit, and steps.
 STEP = 256
 STEPS = 800
@@ -85,7 +85,7 @@ def fit(share: float, worth: np.ndarray, ends: np.ndarray, terms: np.ndarray, to
     Example ``k`` has ``terms[ends[k]:ends[k + 1]]``.  A step moves only the slots
     of its own texts.
     """
-    slots = np.random.default_rng(0).normal(0, 0.05, (SLOTS, FACTORS + 1)).astype(np.float32)
+    slots = np.random.default_rng(0).standard_normal((SLOTS, FACTORS + 1), np.float32) * np.float32(0.05)
     slots[:, 0] = 0
     moved = np.full((SLOTS, FACTORS + 1), 1e-4, np.float32)
     bias, bias_moved = np.log(share / (1 - share)), 1e-4
@@ -117,7 +117,7 @@ def train(terms: DataFrame, labels: DataFrame) -> Model:
     How much a term is worth follows from all labelled documents: by how many
     standard errors its share of toxic ones differs from the overall share,
     squared.  Weights and vectors of all terms are fitted on a uniform sample of
-    at most ``MOST_EXAMPLES``.  Labels that are null or belong to no document are
+    about ``MOST_EXAMPLES`` if there are more.  Labels that are null or belong to no document are
     ignored.  Without labels, every score is about one half.
     """
     known = staged(terms.join(labels.select("doc_id", F.col("toxic").cast("int")).filter("toxic in (0, 1)")
@@ -129,7 +129,10 @@ def train(terms: DataFrame, labels: DataFrame) -> Model:
     term, n, bad = (seen.column(name).to_numpy() for name in ("term", "n", "bad"))
     worth = np.full(SLOTS, NEUTRAL, np.float32)
     worth[term] += (bad - n * share) ** 2 / (n * share * (1 - share) + 1)
-    examples = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES).select("toxic", "terms").toArrow()
+    # Picked and ordered by a hash of the id, so no task has to gather the sample.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(2**31))
+    examples = (known.select("toxic", "terms", place.alias("place"))
+                .filter(F.col("place") < int(2**31 * min(1, MOST_EXAMPLES / max(count, 1)))).toArrow().sort_by("place"))
     lists = examples.column("terms")
     sizes = np.concatenate([np.empty(0, np.int64), *(np.diff(chunk.offsets.to_numpy()) for chunk in lists.chunks)])
     flat = np.concatenate([np.empty(0, np.int32), *(chunk.flatten().to_numpy() for chunk in lists.chunks)])
