@@ -18,10 +18,6 @@ def asc_nulls_first(name: str) -> list[Column]:
     return [F.col(name).isNotNull(), F.col(name)]
 
 
-def asc_nulls_last(name: str) -> list[Column]:
-    return [F.col(name).isNull(), F.col(name)]
-
-
 def desc_nulls_last(name: str) -> list[Column]:
     """Descending for numeric columns, NULL last."""
     return [F.col(name).isNull(), -F.col(name)]

@@ -25,8 +25,3 @@ def union_with_precedence(frames: Sequence[DataFrame], keys: Sequence[str],
         rest = [c for c in out.columns if c not in keys and c != "_branch"]
         out = keep_first(out, keys, [F.col("_branch")] + [F.col(c) for c in rest])
     return out.drop("_branch")
-
-
-def distinct_except(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct rows of ``left`` absent from ``right``."""
-    return left.subtract(right)
