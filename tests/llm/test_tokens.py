@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import tunekeep
 from tunekeep.llm.packing import pack_documents
@@ -42,8 +43,9 @@ def library_ids(tokenizer, texts):
     return [encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
-def test_packing_places_every_token_once(spark, tokenizer):
-    texts, length = made_up_texts(800), 256
+@pytest.mark.parametrize("length", [256, 301])
+def test_packing_places_every_token_once(spark, tokenizer, length):
+    texts = made_up_texts(800)
     docs = table(spark, texts)
     docs = docs.unionByName(docs.limit(5))
     ids = [x + [2] for x in library_ids(tokenizer, texts)]
@@ -65,6 +67,17 @@ def test_packing_places_every_token_once(spark, tokenizer):
     assert sum(seen.values()) >= 0.97 * length * len(sequences)
 
 
+@pytest.mark.parametrize("words", [[15], [1, 2, 7, 15, 40, 90, 260, 700]])
+def test_short_texts_fill_their_sequences(spark, tokenizer, words):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("the "), F.element_at(
+        F.array(*map(F.lit, words)), (F.col("id") % len(words) + 1).cast("int"))).alias("text"))
+    packed = pack_documents(docs, tokenizer, end_id=2)
+    sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("own"), F.max(F.col("offset") + F.col("length")).alias("end"))
+    n, tokens, longest, gaps = sequences.agg(F.count("*"), F.sum("own"), F.max("own"), F.sum(F.col("end") - F.col("own"))).first()
+    assert longest <= 4096 and gaps == 0
+    assert tokens >= 0.97 * 4096 * n
+
+
 def test_packing_of_an_empty_table(spark, tokenizer):
     assert pack_documents(table(spark, []), tokenizer, end_id=2).count() == 0
 

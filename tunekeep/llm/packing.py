@@ -2,7 +2,8 @@
 
 Documents are cut into full sequences and a rest.  Rests fall into length
 classes; a linear program over patterns (how many pieces of each class share a
-sequence) minimises the number of sequences.  A knapsack recursion finds the
+sequence) minimises the number of sequences.  Short rests of equal length are
+tied into bundles first, so that rounding to a class costs them little.  A knapsack recursion finds the
 pattern worth adding, until none improves the program.  Rounded patterns are
 then dealt to the pieces of each class by rank.
 """
@@ -21,12 +22,26 @@ from tunekeep.llm.word_tokens import tokenizer_file, word_encoder
 from tunekeep.operators.staging import staged
 
 CLASSES = 256
-# Ranks within a length class are counted in this many separate slices.
+# Pieces shorter than this share of a sequence are bundled, in bundles of up to twice the share.
+SHORT = 1 / 8
+# A bundle takes more pieces until rounding costs it no more than this share.
+BUNDLE_LOSS = 0.01
+# Ranks within one piece length are counted in this many separate slices, or in more so that
+# a slice has no more than about SLICE_PIECES.
 RANK_SLICES = 64
+SLICE_PIECES = 1_000_000
 # The program stops when no pattern can save more than this share of sequences.
 TOLERANCE = 1e-3
 
 
+def bundle(size: int, length: int, step: int) -> int:
+    """How many pieces of ``size`` tokens to tie together, so that their total is just below a multiple of ``step``."""
+    if size >= length * SHORT:
+        return 1
+    losses = [(-n * size % step) / (n * size) for n in range(1, int(2 * SHORT * length) // size + 1)]
+    return next((n for n, loss in enumerate(losses, 1) if loss <= BUNDLE_LOSS), losses.index(min(losses)) + 1)
+
+
 def best_pattern(worth: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     """The pattern of greatest total worth that fits, by dynamic programming over the capacity."""
     best, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
@@ -103,7 +118,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4
     columns of ``docs`` are ignored.
     """
     step = math.ceil(length / CLASSES)
-    fields = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, size int, slice int"
+    fields = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, size int, mix long"
     end = np.array([end_id], np.uint32).tobytes()
 
     def cut(batches):
@@ -118,13 +133,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4
                     for start in range(0, total, length):
                         piece = tokens[4 * start:4 * (start + length)]
                         own = len(piece) // 4
-                        check = zlib.crc32(piece)
-                        rows.append((doc_id, start, own, check, total, -(-own // step),
-                                     hash((doc_id, start)) % RANK_SLICES,
+                        # Short pieces keep their length, others are rounded up; the longest fill a sequence alone.
+                        size = own if own < length * SHORT else min(-(-own // step), length // step) * step
+                        rows.append((doc_id, start, own, zlib.crc32(piece), total, size, hash((doc_id, start)),
                                      np.frombuffer(piece, np.int32) if keep_ids else None))
                 columns = list(zip(*rows))
-                arrays = [pa.array(c, pa.int64()) for c in columns[:5]] + [pa.array(c, pa.int32()) for c in columns[5:7]]
-                names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "size", "slice"]
+                names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "size", "mix"]
+                arrays = [pa.array(c, pa.int32() if name == "size" else pa.int64()) for name, c in zip(names, columns)]
                 if keep_ids:
                     arrays.append(pa.array(columns[7], pa.list_(pa.int32())))
                     names.append("ids")
@@ -133,15 +148,25 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4
     texts = docs.select(F.col(id_column).cast("long"), F.col(text_column))
     pieces = staged(texts.mapInArrow(cut, fields + ", ids array<int>" * keep_ids), "pieces")
 
-    # At most CLASSES * RANK_SLICES rows.
+    # One row for each length, then one for each of its slices.
+    slices = {size: max(RANK_SLICES, -(-count // SLICE_PIECES)) for size, count in pieces.groupBy("size").count().collect()}
+    parts = F.create_map(*[F.lit(x) for pair in (slices or {0: 1}).items() for x in pair])
+    pieces = pieces.withColumn("slice", F.pmod("mix", F.element_at(parts, F.col("size"))).cast("int")).drop("mix")
     counts = pieces.groupBy("size", "slice").count().orderBy("size", "slice").collect()
-    before, demand = {}, {}
+    before, pieces_of = {}, {}
     for size, part, count in counts:
-        before[size, part] = demand.get(size, 0)
-        demand[size] = demand.get(size, 0) + count
+        before[size, part] = pieces_of.get(size, 0)
+        pieces_of[size] = pieces_of.get(size, 0) + count
+    # For each length: pieces in a bundle, the class of the bundle, and bundles of other lengths before it there.
+    bundles, demand = {}, {}
+    for size, count in pieces_of.items():
+        tied = bundle(size, length, step)
+        whole = -(-tied * size // step)
+        bundles[size] = tied, whole, demand.get(whole, 0)
+        demand[whole] = demand.get(whole, 0) - (-count // tied)
     sizes = np.array(sorted(demand), np.int64)
     patterns = cutting_patterns(np.array([demand[s] for s in sizes]), sizes, length // step)
-    # For each class: the first rank that a pattern takes, its pieces per sequence, its first sequence.
+    # For each class: the first rank that a pattern takes, its bundles per sequence, its first sequence.
     dealt = {int(s): [] for s in sizes}
     ranks, sequences = np.zeros(len(sizes), np.int64), 0
     for column, times in patterns:
@@ -158,9 +183,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4
             sequence = np.empty(len(rank), np.int64)
             for one in np.unique(size):
                 own = size == one
-                first, each, base = tables[int(one)]
-                row = np.searchsorted(first, rank[own], side="right") - 1
-                sequence[own] = base[row] + (rank[own] - first[row]) // each[row]
+                tied, whole, earlier = bundles[int(one)]
+                first, each, base = tables[whole]
+                place = earlier + rank[own] // tied
+                row = np.searchsorted(first, place, side="right") - 1
+                sequence[own] = base[row] + (place - first[row]) // each[row]
             kept = batch.drop_columns(["size", "slice", "rank"])
             yield kept.append_column("sequence_id", pa.array(sequence))
 
