@@ -11,14 +11,17 @@ import duckdb
 import pytest
 
 from tests.conftest import TABLES, duck_rows, spark_rows
-from tunekeep.plans import audits, curation, daily, deliveries, merges, migration, retries, web
+from tunekeep.plans import audits, curation, daily, deliveries, merges, migration, retries, upkeep, web
 from tunekeep.plans.run import migrate
 from tunekeep.streaming import jobs as streams
-from tunekeep.plans import curation_sql, migration_sql, web_sql
+from tunekeep.plans import curation_sql, migration_sql, upkeep_sql, web_sql
 
-ORACLE_SQL = {**migration_sql.ORACLE_SQL, **curation_sql.ORACLE_SQL, **web_sql.ORACLE_SQL}
+ORACLE_SQL = {**migration_sql.ORACLE_SQL, **curation_sql.ORACLE_SQL, **web_sql.ORACLE_SQL, **upkeep_sql.ORACLE_SQL}
 
 JOBS = {
+    "backfill_rollback": upkeep.backfill_rollback,
+    "source_track_assignment": upkeep.source_track_assignment,
+    "next_review_sheets": upkeep.next_review_sheets,
     "pending_playlist_items": migration.pending_playlist_items,
     "best_source_per_url": migration.best_source_per_url,
     "unmatched_urls": migration.unmatched_urls,

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tunekeep.plans import (audits, curation, daily, deliveries, identity, merges, migration, retries,
-                            scripts, web)
+                            scripts, upkeep, web)
 from tunekeep.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -31,6 +31,7 @@ JOBS: dict[str, Job] = {
         curation.wiki_status_tracks, curation.wiki_status_albums,
         daily.daily_curation_run, retries.image_task_retry_queue, web.web_playlist_items,
         web.playlist_cutover_readiness, web.playlist_link_repair,
+        upkeep.backfill_rollback, upkeep.source_track_assignment, upkeep.next_review_sheets,
         scripts.crawl_task_insert_script, scripts.track_wiki_change_script,
         scripts.album_wiki_change_script, scripts.backfill_insert_script,
         scripts.link_insert_script,

@@ -17,7 +17,7 @@ def _object(doc: str) -> str:
     return f"(CASE WHEN json_type({valid}) = 'OBJECT' THEN {doc} END)"
 
 
-def _text_at(doc: str, path: str) -> str:
+def text_at(doc: str, path: str) -> str:
     return f"json_extract_string({_object(doc)}, '{path}')"
 
 
@@ -78,13 +78,13 @@ FROM sheet_rows r LEFT JOIN sheet_rows h ON h.sheet = r.sheet AND h.row_pos = 0
 WHERE r.row_pos > 0 AND len(r.cells) > coalesce(len(h.cells), 0)"""
 
 TRACK_WIKI_REPORT_SQL = "WITH " + SHEET_CTES + f"""
-SELECT id AS trackid, title, artist, {_text_at('info', '$.wiki_url')} AS wiki_url,
-       {_text_at('info', '$.wiki.brief')} AS wiki_content
+SELECT id AS trackid, title, artist, {text_at('info', '$.wiki_url')} AS wiki_url,
+       {text_at('info', '$.wiki.brief')} AS wiki_content
 FROM tracks WHERE id IN (SELECT k FROM track_keys)"""
 
 ALBUM_WIKI_REPORT_SQL = "WITH " + SHEET_CTES + f"""
-SELECT uuid, title, artist, {_text_at('info', '$.wiki_url')} AS wiki_url,
-       {_text_at('info', '$.wiki.brief')} AS wiki_content
+SELECT uuid, title, artist, {text_at('info', '$.wiki_url')} AS wiki_url,
+       {text_at('info', '$.wiki.brief')} AS wiki_content
 FROM albums WHERE uuid IN (SELECT k FROM album_keys)"""
 
 TRACK_LYRICS_REPORT_SQL = "WITH " + SHEET_CTES + """
@@ -138,8 +138,8 @@ ALBUM_WIKI_CHANGE_SET_SQL = _change_set("albumpage")
 def _wiki_status(table: str, key: str, keep: str) -> str:
     return f"""
 SELECT {key}{keep}, {readable('info')} AS readable,
-       {_text_at('info', '$.wiki_url')} AS wiki_url,
-       {_text_at('info', '$.wiki.brief')} AS wiki_brief,
+       {text_at('info', '$.wiki_url')} AS wiki_url,
+       {text_at('info', '$.wiki.brief')} AS wiki_brief,
        len(list_filter(json_keys({_object('info')}),
                        lambda k: k NOT IN ('wiki', 'wiki_url'))) > 0 AS has_other_keys
 FROM {table}"""
@@ -150,10 +150,10 @@ WIKI_STATUS_ALBUMS_SQL = _wiki_status("albums", "uuid", "")
 
 TASK_DETAIL_FIELDS_SQL = f"""
 SELECT id AS task_id, action_id, status, {readable('task_detail')} AS readable,
-       {_text_at('task_detail', '$.url')} AS url,
-       {_text_at('task_detail', '$.object_type')} AS object_type,
-       {_text_at('task_detail', '$.when_exists')} AS when_exists,
-       {_text_at('task_detail', '$.PIC')} AS pic
+       {text_at('task_detail', '$.url')} AS url,
+       {text_at('task_detail', '$.object_type')} AS object_type,
+       {text_at('task_detail', '$.when_exists')} AS when_exists,
+       {text_at('task_detail', '$.PIC')} AS pic
 FROM crawlingtasks"""
 
 IMAGE_REQUESTS_UNKNOWN_ARTISTS_SQL = "WITH " + SHEET_CTES + """
@@ -165,7 +165,7 @@ def _failed(sheet: str) -> str:
     return "WITH " + SHEET_CTES + f""",
 report AS (
   SELECT t.id AS task_id, a.name AS artist_name, a.uuid AS artist_uuid,
-         {_text_at('t.task_detail', '$.url')} AS old_image_url, t.status AS task_status,
+         {text_at('t.task_detail', '$.url')} AS old_image_url, t.status AS task_status,
          a.square_image_url AS artist_image_url
   FROM crawlingtasks t JOIN artists a ON a.uuid = t.object_id
   WHERE t.action_id = '{_ACTION}' AND t.status = 'incomplete'
