@@ -92,9 +92,9 @@ def playlist_links_stream(spark: SparkSession, base_dir: str,
                      F.col("_first.datasource_id").alias("datasource_id"),
                      F.col("_first.rank").alias("priority"), F.col("_first.ext").alias("ext"),
                      F.col("youtube_url").alias("source_uri")))
-    run_updates(links, f"{work}/updates", f"{work}/checkpoint")
-    return latest_updates(spark, f"{work}/updates", COLLECTION_DATASOURCE,
-                          ["collection_id", "source_uri"])
+    keys = ["collection_id", "source_uri"]
+    run_updates(links, f"{work}/updates", f"{work}/checkpoint", keys)
+    return latest_updates(spark, f"{work}/updates", COLLECTION_DATASOURCE, keys)
 
 
 DAILY_OBJECT_COUNTS = StructType([StructField("day", DateType()),
@@ -113,8 +113,8 @@ def image_task_status_stream(spark: SparkSession, base_dir: str,
     counts = (tasks.filter(F.col("action_id") == action_id)
               .groupBy(F.to_date("created_at").alias("day"), "status", "object_id")
               .agg(F.count(F.lit(1)).alias("n")))
-    run_updates(counts, f"{work}/updates", f"{work}/checkpoint")
-    current = latest_updates(spark, f"{work}/updates", DAILY_OBJECT_COUNTS,
-                             ["day", "status", "object_id"])
+    keys = ["day", "status", "object_id"]
+    run_updates(counts, f"{work}/updates", f"{work}/checkpoint", keys)
+    current = latest_updates(spark, f"{work}/updates", DAILY_OBJECT_COUNTS, keys)
     return current.groupBy("day", "status").agg(F.sum("n").alias("n_tasks"),
                                                  F.count("object_id").alias("n_objects"))
