@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pyarrow as pa
 
+from tunekeep.llm import nearest
 from tunekeep.llm.nearest import nearest_neighbours
 from tunekeep.llm.similar_vectors import near_roots, nearest_e8, similar_vectors
 from tunekeep.llm.staging import whole_groups
@@ -93,3 +94,13 @@ def test_whole_groups_span_batches():
     got = [t.column("k").to_pylist() for t in whole_groups(batches, "k")]
     assert sum(got, []) == [1, 1, 1, 2, 3, 3, 4, 4, 5]
     assert all(not set(x) & set(y) for x, y in zip(got, got[1:]))
+
+
+def test_blocks_of_lists_change_no_result(spark, monkeypatch):
+    x = np.random.default_rng(3).normal(size=(600, 8))
+    vectors = spark.createDataFrame([(k, row.tolist()) for k, row in enumerate(x)], "vec_id long, embedding array<double>")
+    queries = vectors.filter("vec_id % 3 = 0")
+    whole = nearest_neighbours(vectors, queries, k=5).collect()
+    monkeypatch.setattr(nearest, "BLOCK_VECTORS", 150)
+    monkeypatch.setattr(nearest, "BLOCK_QUERIES", 70)
+    assert sorted(nearest_neighbours(vectors, queries, k=5).collect()) == sorted(whole) and len(whole) == 1000

@@ -33,6 +33,8 @@ VIEW = 32
 NEIGHBOURS = 12
 # A longer list is read in blocks of about this many vectors.
 BLOCK_VECTORS = 16_384
+# The queries of a list are dealt out too if there are more than about this many.
+BLOCK_QUERIES = 16_384
 
 
 def lifted(x: np.ndarray, longest: float) -> np.ndarray:
@@ -143,12 +145,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, list
 
     fields = f"id long, vector {kind}, list int"
     postings = staged(indexed.mapInArrow(deal(REPLICA_RATIO, 1, REPLICAS, False), fields), "postings")
-    # One row per list.
-    blocks = {row["list"]: -(-row["count"] // BLOCK_VECTORS) for row in postings.groupBy("list").count().collect()}
-    count = F.element_at(F.array(*[F.lit(blocks.get(c, 1)) for c in range(len(centres))]), F.col("list") + 1)
-    stored = postings.withColumn("block", F.pmod(F.xxhash64("id"), count).cast("int"))
-    routed = (asked.mapInArrow(deal(QUERY_RATIO, LEAST_LISTS, VIEW, True), fields)
-              .withColumn("block", F.explode(F.sequence(F.lit(0), count.cast("int") - 1))))
+    routed = staged(asked.mapInArrow(deal(QUERY_RATIO, LEAST_LISTS, VIEW, True), fields), "routed-queries")
+
+    def blocks(rows, size):
+        """In how many blocks of about ``size`` rows each list is dealt; one row per list comes to the driver."""
+        counts = {row["list"]: -(-row["count"] // size) for row in rows.groupBy("list").count().collect()}
+        return F.element_at(F.array(*[F.lit(counts.get(c, 1)) for c in range(len(centres))]), F.col("list") + 1).cast("int")
+
+    def in_blocks(rows, own, own_blocks, other, other_blocks):
+        """Each row in its own block, once for every block of the other side."""
+        return (rows.withColumn(own, F.pmod(F.xxhash64("id"), own_blocks).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1))))
+
+    vector_blocks, query_blocks = blocks(postings, BLOCK_VECTORS), blocks(routed, BLOCK_QUERIES)
+    stored = in_blocks(postings, "block", vector_blocks, "query_block", query_blocks)
+    routed = in_blocks(routed, "query_block", query_blocks, "block", vector_blocks)
 
     def scan(held, wanted):
         found = [], [], []
@@ -173,7 +184,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, list
         return pa.table({"query_id": pa.array(parts[0].astype(np.int64)), "vec_id": pa.array(parts[1].astype(np.int64)),
                          "score": pa.array(parts[2].astype(np.float64))})
 
-    found = (stored.groupBy("list", "block").cogroup(routed.groupBy("list", "block"))
+    found = (stored.groupBy("list", "block", "query_block").cogroup(routed.groupBy("list", "block", "query_block"))
              .applyInArrow(scan, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     # A vector may have been found in several lists.
