@@ -5,6 +5,7 @@ import datetime
 from tunekeep.config import WATCH_URL_PREFIX
 from tunekeep.plans import curation, daily, upkeep
 from tunekeep.sinks.runs import Run
+from tunekeep.sources.catalog import Catalog
 from tunekeep.sources.schemas import DATASOURCES, TABLES, VIDEOS
 
 URL = WATCH_URL_PREFIX
@@ -58,6 +59,19 @@ def test_rollback_keeps_what_only_the_new_model_holds(spark, make_catalog, tmp_p
     assert sorted(map(tuple, upkeep.backfill_rollback(spark, new).collect())) == [("lost", 1, 1, False), ("video", 1, 1, False)]
 
 
+def test_rollback_of_links_with_a_popular_url(spark, make_catalog):
+    """300 links and 300 videos share a URL; each playlist's items are looked at once, not once for each link."""
+    many = range(300)
+    base = make_catalog(
+        videos=[row(VIDEOS, id=k, filename=f"youtube_{1:0>11}___{k}", valid=1) for k in many],
+        collections=[(k, f"P{k}", None, 1) for k in many], collection_video=[(k, k, 1, None, DAY) for k in many if k % 3],
+        datasources=[source(f"s{k}", is_migrate=upkeep.BATCH) for k in many],
+        collection_datasource=[(f"P{k}", f"s{k}", 1, None, f"{URL}{1:0>11}") for k in many])
+    cat = Catalog(spark, base)
+    assert upkeep.legacy_items(cat, cat.collection_datasource).count() == 200
+    assert {(r.datasource_id, r.holds) for r in upkeep.batch_links(cat, upkeep.BATCH).collect()} == {(f"s{k}", k % 3 > 0) for k in many}
+
+
 def test_tracks_by_url_then_by_name(spark, make_catalog, tmp_path):
     named = '{"legacy_title": " Été (live) (x)  song", "legacy_artist": "ABBA"}'
     base = make_catalog(

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tunekeep.config import ALBUMPAGE, SINGLEPAGE, MigrationParams, SheetLayout
 from tunekeep.functions import jsondoc
 from tunekeep.functions.scoring import fold_text
+from tunekeep.functions.urls import watch_url_from_filename
 from tunekeep.operators.ranking import positions
 from tunekeep.operators.staging import staged
 from tunekeep.plans.curation import wiki_status
 from tunekeep.plans.merges import LINK_KEY
-from tunekeep.plans.migration import track_counts, watch_media
+from tunekeep.plans.migration import track_counts
 from tunekeep.session import fresh_work_dir
 from tunekeep.sinks.runs import Run
 from tunekeep.sources.catalog import Catalog
@@ -25,21 +26,29 @@ BATCH = 190412
 
 # ---------------------------------------------------------------- undoing a backfill
 
+def legacy_items(cat: Catalog, links: DataFrame, params: MigrationParams | None = None) -> DataFrame:
+    """Valid videos and their watch URLs in the legacy playlists that ``links`` belong to, one row for each item."""
+    url = watch_url_from_filename(F.col("filename"), (params or MigrationParams()).watch_url_prefix)
+    videos = cat.videos.filter(F.col("valid") == 1).select(F.col("id").alias("video_id"), url.alias("source_uri"))
+    playlists = (cat.collections.select(F.col("uuid").alias("collection_id"), F.col("id").alias("playlist_id"))
+                 .join(links.select("collection_id").distinct(), "collection_id", "left_semi"))
+    return (cat.collection_video.select(F.col("collection_id").alias("playlist_id"), "video_id")
+            .join(playlists, "playlist_id").join(videos, "video_id").select("collection_id", "video_id", "source_uri"))
+
+
 def batch_links(cat: Catalog, batch: int, params: MigrationParams | None = None) -> DataFrame:
     """Playlist links to the sources of a backfill batch, and whether the legacy playlist still ``holds`` their item.
 
     The item is the video that the source was made from, or any with the link's watch URL.
+    Both are looked up within the playlist, so the links and the videos of a popular URL are never paired out.
     """
     sources = cat.datasources.filter(F.col("is_migrate") == batch).select(F.col("id").alias("datasource_id"), "old_video_id")
     links = staged(cat.collection_datasource.select(*LINK_KEY, "source_uri").join(sources, "datasource_id"), "batch-links")
-    valid = cat.videos.filter(F.col("valid") == 1).select(F.col("id").alias("video_id"))
-    by_video = links.select(*LINK_KEY, F.col("old_video_id").alias("video_id")).join(valid, "video_id", "left_semi")
-    by_url = links.join(watch_media(cat.videos, params).withColumnRenamed("youtube_url", "source_uri"), "source_uri")
-    playlists = cat.collections.select(F.col("uuid").alias("collection_id"), F.col("id").alias("playlist_id"))
-    items = cat.collection_video.select(F.col("collection_id").alias("playlist_id"), "video_id")
-    held = (by_video.select(*LINK_KEY, "video_id").union(by_url.select(*LINK_KEY, "video_id"))
-            .join(playlists, "collection_id").join(items, ["playlist_id", "video_id"], "left_semi")
-            .select(*LINK_KEY, F.lit(True).alias("holds")).distinct())
+    items = staged(legacy_items(cat, links, params), "legacy-items")
+    by_video = links.join(items.select("collection_id", F.col("video_id").alias("old_video_id")).distinct(),
+                          ["collection_id", "old_video_id"], "left_semi")
+    by_url = links.join(items.select("collection_id", "source_uri").distinct(), ["collection_id", "source_uri"], "left_semi")
+    held = by_video.select(*LINK_KEY).union(by_url.select(*LINK_KEY)).distinct().withColumn("holds", F.lit(True))
     return links.join(held, LINK_KEY, "left").select(*LINK_KEY, F.coalesce("holds", F.lit(False)).alias("holds"))
 
 
