@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import DATA_ROOT
 from tunekeep.llm.language import identify_languages
-from tunekeep.llm.toxicity import text_terms, toxicity_scores, train
+from tunekeep.llm.toxicity import maybe_labelled, text_terms, toxicity_scores, train
 
 FILLER = [f"word{k}" for k in range(200)]
 
@@ -53,6 +53,14 @@ def test_toxicity_of_odd_rows_and_without_labels(spark):
     assert toxicity_scores(terms.limit(0), train(terms.limit(0), labels)).count() == 0
 
 
+def test_terms_of_documents_without_a_label_are_left_out_early(spark):
+    terms = spark.range(-50_000, 50_000).selectExpr("id as doc_id", "array(1) as terms")
+    labels = spark.range(-50_000, 50_000, 10).selectExpr("id as doc_id", "1 as toxic")
+    found = maybe_labelled(terms, labels)
+    assert found.join(labels, "doc_id").count() == 10_000
+    assert found.count() < 10_500
+
+
 def test_languages_of_documents(spark):
     docs = spark.read.parquet(os.path.join(DATA_ROOT, "sf0.01", "documents.parquet"))
     texts = docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.lit(None).cast("string").alias("host"),

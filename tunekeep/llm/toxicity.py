@@ -34,6 +34,10 @@ RATE = 0.3
 NEUTRAL = 0.1
 
 
+# Bits that tell which documents may have a label, 64 to a row: at most about 10 MB, however many labels there are.
+PLACES = 1 << 24
+
+
 class Model(NamedTuple):
     """``bias``, and for each slot its ``worth`` in a text, its weight and its vector (``slots``)."""
     bias: float
@@ -111,6 +115,19 @@ def fit(share: float, worth: np.ndarray, ends: np.ndarray, terms: np.ndarray, to
     return Model(float(bias), worth, slots)
 
 
+def maybe_labelled(terms: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of ``terms`` whose document may be in ``labels``: all that are, and few others while labels are fewer than ``PLACES``.
+
+    Ids are compared by a hash against a small table that every task gets, so
+    the terms of most documents without a label need not be shuffled to find that out.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(PLACES))
+    word, bit = F.floor(place / 64).alias("word"), (place % 64).cast("int")
+    marks = labels.select(word, bit.alias("bit")).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    return (terms.withColumns({"word": word, "bit": bit}).join(F.broadcast(marks), "word")
+            .filter(F.getbit("bits", F.col("bit")) == 1).select(terms.columns))
+
+
 def train(terms: DataFrame, labels: DataFrame) -> Model:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) of documents in ``terms``.
 
@@ -120,8 +137,9 @@ def train(terms: DataFrame, labels: DataFrame) -> Model:
     about ``MOST_EXAMPLES`` if there are more.  Labels that are null or belong to no document are
     ignored.  Without labels, every score is about one half.
     """
-    known = staged(terms.join(labels.select("doc_id", F.col("toxic").cast("int")).filter("toxic in (0, 1)")
-                              .dropDuplicates(["doc_id"]), "doc_id"), "labelled")
+    labels = (labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).filter("toxic in (0, 1)")
+              .dropDuplicates(["doc_id"]))
+    known = staged(maybe_labelled(terms, labels).join(labels, "doc_id"), "labelled")
     count, toxic = known.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     share = (toxic + 0.5) / (count + 1)
     seen = known.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
